@@ -30,9 +30,10 @@ def extract_json_fields(records: DataFrame, value_col: str = "value", keep=None)
 
     A missing field or JSON null gives NULL; a value that is not a JSON object
     (truncated text, an array, a bare string) gives NULL in every field.
-    ``keep`` lists the record columns to carry along (default: all of them).
+    ``keep`` lists the record columns to carry along (default: all of them,
+    the raw value included; Spark prunes whatever a query does not use).
     """
-    keep = [c for c in records.columns if c != value_col] if keep is None else list(keep)
+    keep = list(records.columns) if keep is None else list(keep)
     fields = F.json_tuple(payload_to_text(value_col), *EVENT_FIELDS).alias(*RAW_FIELD_NAMES)
     return records.select(*keep, fields)
 
@@ -49,7 +50,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     base = records.withColumnRenamed("timestamp", "arrival_time")
     parsed = extract_json_fields(base)
     return parsed.select(
-        *[c for c in parsed.columns if c not in ("key", "timestamp_text", "cost_text")],
+        *[c for c in parsed.columns if c not in ("timestamp_text", "cost_text")],
         key_to_text("key").alias("key_text"),
         epoch_to_timestamp("timestamp_text").alias("event_time"),
         epoch_to_timestamp_micros("timestamp_text").alias("event_time_us"),

@@ -14,7 +14,7 @@ WITH raw_records AS (
               THEN decode(value)::JSON END AS j
   FROM ad_event_records
 ), fields AS (
-  SELECT "partition", "offset", topic, arrival_time, key, value,
+  SELECT "partition", "offset", topic, arrival_time, key, value, j IS NOT NULL AS is_object,
          nullif(decode(key), '') AS key_text,
          j->>'event_id' AS event_id, j->>'event_type' AS event_type,
          j->>'user_id' AS user_id, j->>'ad_id' AS ad_id, j->>'campaign_id' AS campaign_id,

@@ -118,12 +118,15 @@ def user_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     otherwise from a running maximum over per-slice summaries.  A heavy user
     is therefore spread over many tasks, one per slice.
     """
-    ev = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "user_id",
-        F.unix_seconds("event_time").alias("t"),
-        M.is_click().alias("is_click"),
-        "ad_id",
-    ).withColumn("slice", F.floor(F.col("t") / F.lit(gap_seconds)))
+    # The narrow event columns are written once to the checkpoint folder;
+    # the per-slice summaries and the final grouping all read that copy
+    # instead of decoding the records again.
+    ev = (
+        events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        .select("user_id", F.unix_seconds("event_time").alias("t"), M.is_click().alias("is_click"), "ad_id")
+        .withColumn("slice", F.floor(F.col("t") / F.lit(gap_seconds)))
+        .checkpoint()
+    )
     slice_last = ev.groupBy("user_id", "slice").agg(F.max("t").alias("prev_slice_last"))
     slice_last = slice_last.withColumn("slice", F.col("slice") + 1)
     by_time = Window.partitionBy("user_id", "slice").orderBy("t")
@@ -222,10 +225,13 @@ def heavy_hitter_users(events: DataFrame, support: float = 0.001, error: float =
     """
     counters = int(2 / error)
     clicks = events.where(M.is_click() & F.col("user_id").isNotNull()).select("user_id")
+    # The merged summary is small (at most ``counters`` rows per task); it is
+    # checkpointed so the total and the candidates come from one pass.
     merged = (
         clicks.mapInPandas(_misra_gries(counters), _CANDIDATES)
         .groupBy("user_id")
         .agg(F.sum("approx_clicks").alias("approx_clicks"), F.sum("seen").alias("seen"))
+        .checkpoint()
     )
     total = merged.where(F.col("user_id").isNull()).select(F.sum("seen")).scalar()
     return merged.where(

@@ -1,37 +1,21 @@
 """Count each event once when the topic holds re-sent or re-stored copies.
 
-A copy is chosen by an aggregate (``min`` of a struct led by partition and
-offset), not by a window, so Spark pre-combines copies inside each task
-before the shuffle on ``event_id``.  Records without an event id cannot be
-matched and all count.
+One window pass over the records, partitioned by event id and ordered by
+(partition, offset), marks the first copy.  Records without an event id
+cannot be matched and all count; they are partitioned by their own
+position instead of the shared NULL key, so they never gather in one task.
+Groups are tiny (a handful of copies per id), so the window is cheap and
+the records are read once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def first_copy_per_event(events: DataFrame, id_col: str = "event_id") -> DataFrame:
-    """Keep, per non-NULL id, the copy with the smallest (partition, offset)."""
-    others = [c for c in events.columns if c not in (id_col, "partition", "offset")]
-    first = (
-        events.where(F.col(id_col).isNotNull())
-        .groupBy(id_col)
-        .agg(F.min(F.struct("partition", "offset", *others)).alias("first"))
-        .select(id_col, "first.*")
-        .select(*events.columns)
-    )
-    return first.unionByName(events.where(F.col(id_col).isNull()))
-
-
-def one_row_per_key(df: DataFrame, keys: list, order_cols: list) -> DataFrame:
-    """Keep one row per (null-safe) key: the one smallest in ``order_cols``.
-
-    Grouping treats NULL keys as equal, as replayed writes require.
-    """
-    others = [c for c in df.columns if c not in keys and c not in order_cols]
-    return (
-        df.groupBy(*keys)
-        .agg(F.min(F.struct(*order_cols, *others)).alias("first"))
-        .select(*keys, "first.*")
-        .select(*df.columns)
-    )
+    """Keep, per non-NULL id, the copy with the smallest (partition, offset); keep all NULL-id records."""
+    position = F.concat_ws(":", F.lit("\u0000"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    key = F.coalesce(F.col(id_col), position)
+    order = Window.partitionBy(key).orderBy("partition", "offset")
+    ranked = events.withColumn("_copy", F.row_number().over(order))
+    return ranked.where(F.col(id_col).isNull() | (F.col("_copy") == 1)).drop("_copy")

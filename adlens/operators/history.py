@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from adlens.functions import measures as M
 from adlens.functions.timebuckets import bucket_start, utc_day
-from adlens.operators.dedup import one_row_per_key
 from adlens.operators.sequences import consecutive_pairs
 
 CENTS = "decimal(18,2)"
@@ -24,11 +23,21 @@ def group_keys(level: str) -> list:
 
 
 def counted_writes(rows: DataFrame, level: str = "campaign") -> DataFrame:
-    """One row per stored write: replayed copies collapse to the earliest one."""
+    """One row per stored write: replayed copies collapse to the earliest one.
+
+    Copies with the same earliest stamp are ordered by their measures, so
+    the choice is repeatable.  Rows without a pipeline id all count; they
+    are spread by their stamp rather than gathered under the NULL key.
+    """
+    prefix = "campaign" if level == "campaign" else "ad"
     keys = ["pipeline_id", "batch_id", *group_keys(level)]
-    tracked = rows.where(F.col("pipeline_id").isNotNull())
-    once = one_row_per_key(tracked, keys, ["timestamp"])
-    return once.unionByName(rows.where(F.col("pipeline_id").isNull()))
+    untracked = F.when(F.col("pipeline_id").isNull(), F.col("timestamp"))
+    measures = [f"{prefix}_{m}" for m in ("clicks", "impressions", "cost", "interactions", "ctr")]
+    order = Window.partitionBy(*keys, untracked).orderBy(
+        F.asc_nulls_first("timestamp"), *[F.asc_nulls_first(c) for c in measures]
+    )
+    ranked = rows.withColumn("_copy", F.row_number().over(order))
+    return ranked.where(F.col("pipeline_id").isNull() | (F.col("_copy") == 1)).drop("_copy")
 
 
 def _sums(prefix: str) -> list:

@@ -75,45 +75,22 @@ def ad_from_ad_partials(partials: DataFrame) -> DataFrame:
 def metrics_rollup(events: DataFrame) -> DataFrame:
     """Ad, campaign and grand-total metrics in one result.
 
-    The raw events are aggregated once, to one row per ad; the campaign and
-    total levels roll that small table up, so the events are read and
-    shuffled a single time (Spark reuses the one exchange for all levels).
+    One ``rollup`` aggregate computes all three levels from a single scan;
+    ``grouping_id`` tells a rollup total apart from a NULL campaign or ad
+    id, which is a group like any other.
     """
-    partials = ad_partials(events)
-    ad = partials.select(
-        F.lit("ad").alias("level"),
-        "campaign_id",
-        "ad_id",
-        F.col("ad_clicks").alias("c"),
-        F.col("ad_impressions").alias("i"),
-        F.col("ad_cost_exact").alias("spend"),
-    )
-    campaign = partials.groupBy("campaign_id").agg(
-        F.sum("ad_clicks").alias("c"),
-        F.sum("ad_impressions").alias("i"),
-        F.sum("ad_cost_exact").alias("spend"),
-    ).select(F.lit("campaign").alias("level"), "campaign_id", F.lit(None).cast("string").alias("ad_id"), "c", "i", "spend")
-    total = partials.agg(
-        F.coalesce(F.sum("ad_clicks"), F.lit(0)).alias("c"),
-        F.coalesce(F.sum("ad_impressions"), F.lit(0)).alias("i"),
-        F.sum("ad_cost_exact").alias("spend"),
-    ).select(
-        F.lit("total").alias("level"),
-        F.lit(None).cast("string").alias("campaign_id"),
-        F.lit(None).cast("string").alias("ad_id"),
-        "c",
-        "i",
-        "spend",
+    agg = events.rollup("campaign_id", "ad_id").agg(*metric_aggregates("m"), F.grouping_id().alias("_level"))
+    level = F.when(F.col("_level") == 0, F.lit("ad")).when(F.col("_level") == 1, F.lit("campaign")).otherwise(
+        F.lit("total")
     )
-    levels = ad.unionByName(campaign).unionByName(total)
-    return levels.select(
-        "level",
+    return agg.select(
+        level.alias("level"),
         "campaign_id",
         "ad_id",
-        F.col("c").cast("bigint").alias("clicks"),
-        F.col("i").cast("bigint").alias("impressions"),
-        M.round_money("spend").alias("cost"),
-        (F.col("c") + F.col("i")).cast("bigint").alias("interactions"),
+        F.col("m_clicks").alias("clicks"),
+        F.col("m_impressions").alias("impressions"),
+        M.round_money("m_cost_exact").alias("cost"),
+        (F.col("m_clicks") + F.col("m_impressions")).alias("interactions"),
     ).withColumn("ctr", M.ctr_percent("clicks", "interactions"))
 
 

@@ -140,3 +140,22 @@ SELECT "timestamp", campaign_id, c AS campaign_clicks, i AS campaign_impressions
        {ctr_sql('c', 'c + i')} AS campaign_ctr
 FROM agg
 """
+
+
+def backfill_ad_metric_history(spark: SparkSession, base_dir: str, bucket="5 seconds") -> DataFrame:
+    """Ad metric history rebuilt from stored records, in the same event-time buckets as the campaign history."""
+    seconds = parse_duration_seconds(bucket)
+    return timing.backfill_history(topic_events(spark, base_dir), "ad", seconds)
+
+
+BACKFILL_AD_METRIC_HISTORY_SQL = WITH_EVENTS + f"""
+, agg AS (
+  SELECT to_timestamp(floor(epoch(event_time) / 5) * 5) AS "timestamp", campaign_id, ad_id,
+         {CLICKS_SQL} AS c, {IMPRESSIONS_SQL} AS i, {COST_SUM_SQL} AS spend
+  FROM events GROUP BY 1, 2, 3
+)
+SELECT "timestamp", campaign_id, ad_id, c AS ad_clicks, i AS ad_impressions,
+       CAST(round(spend, 2) AS DOUBLE) AS ad_cost, c + i AS ad_interactions,
+       {ctr_sql('c', 'c + i')} AS ad_ctr
+FROM agg
+"""

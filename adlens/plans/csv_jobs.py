@@ -106,7 +106,8 @@ def publish_events_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _csv_rows(spark, base_dir).withColumn(
         "cost_per_click", cast_cost_trimmed("cost_per_click")
     )
-    return csv_events.encode_messages(rows)
+    stamped = csv_events.stamp_ingest_time(rows)
+    return csv_events.encode_messages(stamped, timestamp=F.col("publish_time"))
 
 
 def publish_csv_to_kafka(spark: SparkSession, csv_path: str, servers: str, topic: str) -> None:

@@ -73,3 +73,21 @@ def test_synthetic_tables_do_not_depend_on_partitioning(spark):
     assert len(cat) == 100 and all(0.2 <= float(r.cpc) <= 1.5 and 0.2 <= r.ctr <= 0.6 for r in cat)
     stats = a.agg(F.count_if(F.col("event_type") == "click").alias("c"), F.count_distinct("user_id").alias("u")).first()
     assert 0.3 < stats.c / 20000 < 0.5 and stats.u == 1000
+
+
+def test_fixed_rate_ingest_schedule(spark):
+    from decimal import Decimal
+
+    from adlens.operators.csv_events import encode_messages, stamp_ingest_time
+
+    # Three made-up events sent at 1000 events per second from a fixed start.
+    df = spark.createDataFrame(
+        [(i, f"e{i}", "click", "u", "ad_camp_1_1", "camp_1", 0.5) for i in range(3)],
+        "seq long, event_id string, event_type string, user_id string, ad_id string, campaign_id string, cost_per_click double",
+    )
+    stamped = stamp_ingest_time(df, start=1_700_000_000, rate=1000, seq_col="seq")
+    assert [r.publish_time for r in stamped.orderBy("seq").collect()] == [
+        Decimal("1700000000.000000"), Decimal("1700000000.001000"), Decimal("1700000000.002000")
+    ]
+    msgs = encode_messages(stamped, timestamp=F.col("publish_time")).collect()
+    assert json.loads(bytes(msgs[0].value))["timestamp"] >= 1_700_000_000

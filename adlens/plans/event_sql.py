@@ -1,4 +1,4 @@
-"""DuckDB views of decoded topic records, shared by the reference SQL of the jobs.
+"""DuckDB views of decoded topic records, shared by the DuckDB statements of the jobs.
 
 ``WITH_EVENTS`` opens a WITH clause defining ``events``: one row per record
 of ``ad_event_records`` with partition, offset, topic, arrival_time, key,

@@ -21,12 +21,19 @@ _READ = {"header": "true", "escape": '"', "multiLine": "true"}
 def read_events_csv(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Event rows from CSV files with a header, every column as text.
 
-    The header must name the six event columns; a file whose header does
-    not match the declared columns is rejected (``enforceSchema=false``).
-    A streaming read picks up new files as they arrive.
+    A batch read takes the columns by the names in the header, in any order;
+    every file must carry the same header (``enforceSchema=false`` rejects
+    one that differs) and it must name all six event columns.  A streaming
+    read, which needs its schema before any file arrives, declares the six
+    columns in the standard order and rejects a file whose header differs.
     """
-    reader = spark.readStream if streaming else spark.read
-    df = reader.schema(EVENT_CSV).options(**_READ).option("enforceSchema", "false").csv(path)
+    if streaming:
+        df = spark.readStream.schema(EVENT_CSV).options(**_READ).option("enforceSchema", "false").csv(path)
+        return df.select(*CSV_COLUMNS)
+    df = spark.read.options(**_READ).option("enforceSchema", "false").csv(path)
+    missing = [c for c in CSV_COLUMNS if c not in df.columns]
+    if missing:
+        raise ValueError(f"CSV header at {path} lacks columns {missing}")
     return df.select(*CSV_COLUMNS)
 
 
@@ -38,3 +45,50 @@ def write_events_csv(df: DataFrame, path: str) -> None:
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read back a CSV folder written by this module, all columns as text."""
     return spark.read.options(**_READ).csv(path)
+
+
+# Positional column names of a CSV stream read without binding the header.
+RAW_CSV_COLUMNS = tuple(f"c{i}" for i in range(len(CSV_COLUMNS)))
+
+
+def read_events_csv_stream_raw(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV folder as a stream of positional text columns, header lines included.
+
+    Each row carries ``file_path``; ``bind_by_header`` later maps the
+    columns of every file by that file's own header, so files may list the
+    six columns in any order.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_CSV_COLUMNS])
+    df = spark.readStream.schema(schema).options(**{**_READ, "header": "false"}).csv(path)
+    return df.select(*RAW_CSV_COLUMNS, F.col("_metadata.file_path").alias("file_path"))
+
+
+def bind_by_header(raw: DataFrame) -> DataFrame:
+    """Map positional CSV columns to the event columns using each file's header row.
+
+    A header row is one whose six values are the six column names in some
+    order.  Every file must contain such a row, all in one order; a file
+    without one is rejected with an error naming it.  Header rows stay in
+    the output as rows whose values equal the column names, so the usual
+    header filter drops them.
+    """
+    from pyspark.sql import functions as F
+
+    values = F.array(*[F.col(c) for c in RAW_CSV_COLUMNS])
+    is_header = F.coalesce(F.array_sort(values) == F.array(*[F.lit(c) for c in sorted(CSV_COLUMNS)]), F.lit(False))
+    # One row per file of the batch (bounded by the files per trigger).
+    files = raw.groupBy("file_path").agg(F.collect_set(F.when(is_header, values)).alias("orders")).collect()
+    bad = [r.file_path for r in files if len(r.orders) != 1]
+    if bad:
+        raise ValueError("CSV files without one header naming all six event columns: " + ", ".join(bad))
+    order = raw.sparkSession.createDataFrame(
+        [(r.file_path, list(r.orders[0])) for r in files], "file_path string, order array<string>"
+    )
+    bound = raw.join(F.broadcast(order), "file_path")
+    return bound.select(
+        *[F.element_at(values, F.array_position(F.col("order"), F.lit(c)).cast("int")).alias(c) for c in CSV_COLUMNS],
+        *[c for c in raw.columns if c not in RAW_CSV_COLUMNS and c != "file_path"],
+    )

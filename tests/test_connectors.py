@@ -50,3 +50,20 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     csv_files.write_events_csv(df, path)
     back = csv_files.read_events_csv(spark, path).orderBy("event_id").collect()
     assert [tuple(r) for r in back] == rows
+
+
+def test_csv_batch_read_takes_columns_by_header_name(spark, tmp_path):
+    from adlens.sources import csv_files
+
+    # A made-up file whose header lists the six columns in another order.
+    folder = tmp_path / "reordered"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text(
+        "cost_per_click,campaign_id,ad_id,user_id,event_type,event_id\n1.5,camp_1,ad_camp_1_1,user_1,click,e1\n"
+    )
+    rows = [tuple(r) for r in csv_files.read_events_csv(spark, str(folder)).collect()]
+    assert rows == [("e1", "click", "user_1", "ad_camp_1_1", "camp_1", "1.5")]
+    (tmp_path / "short").mkdir()
+    (tmp_path / "short" / "part-0.csv").write_text("event_id,event_type\ne1,click\n")
+    with pytest.raises(ValueError):
+        csv_files.read_events_csv(spark, str(tmp_path / "short"))

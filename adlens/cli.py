@@ -23,12 +23,12 @@ JOB_MODULES = {
     "audience": [
         "user_click_counts", "distinct_users_per_campaign", "reach_frequency", "suspicious_click_users",
         "new_vs_returning_users", "user_sessions", "approx_distinct_users_per_campaign", "approx_daily_reach",
-        "heavy_hitter_users",
+        "heavy_hitter_users", "ad_fatigue_curve",
     ],
     "timing": [
         "late_event_report", "event_lag_stats", "approx_event_lag_quantiles", "first_last_seen_per_ad",
         "campaign_hour_of_day_profile", "sliding_window_campaign_ctr", "hourly_click_anomalies",
-        "backfill_metric_history", "backfill_ad_metric_history",
+        "backfill_metric_history", "backfill_ad_metric_history", "campaign_daily_event_metrics",
     ],
     "quality": [
         "validate_event_records", "orphan_ad_events", "key_value_mismatch", "duplicate_event_report",

@@ -239,3 +239,27 @@ def heavy_hitter_users(events: DataFrame, support: float = 0.001, error: float =
         & (F.col("approx_clicks") >= F.lit(support - error / 2) * total)
         & (F.col("approx_clicks") > 0)
     ).select("user_id", "approx_clicks", total.cast("bigint").alias("total_clicks"))
+
+
+def ad_fatigue_curve(events: DataFrame, cap: int = 10) -> DataFrame:
+    """CTR of each ad by how many times the same user had already interacted with it.
+
+    Each click or impression of a (campaign, ad, user) gets its 1-based
+    position in event-time order (ties by topic position); positions from
+    ``cap`` on are pooled as ``cap``+.  The window is per (campaign, ad,
+    user): one user's history with one ad, never a whole campaign.
+    """
+    seen = events.where(
+        (M.is_click() | M.is_impression())
+        & F.col("campaign_id").isNotNull()
+        & F.col("ad_id").isNotNull()
+        & F.col("user_id").isNotNull()
+        & F.col("event_time").isNotNull()
+    )
+    order = Window.partitionBy("campaign_id", "ad_id", "user_id").orderBy("event_time_us", "partition", "offset")
+    ranked = seen.withColumn("n", F.row_number().over(order))
+    bucket = F.when(F.col("n") >= cap, F.lit(f"{cap}+")).otherwise(F.col("n").cast("string"))
+    agg = ranked.groupBy("campaign_id", "ad_id", bucket.alias("exposure")).agg(
+        F.count(F.lit(1)).alias("interactions"), M.click_count().alias("clicks")
+    )
+    return agg.withColumn("ctr", M.ctr_percent("clicks", "interactions"))

@@ -170,3 +170,12 @@ def backfill_history(events: DataFrame, level: str = "campaign", bucket_seconds:
     bucketed = events.withColumn("timestamp", bucket_start("event_time", bucket_seconds))
     agg = bucketed.groupBy("timestamp", *keys).agg(*metric_aggregates(level))
     return finish_metrics(agg, ["timestamp", *keys], level)
+
+
+def daily_event_metrics(events: DataFrame) -> DataFrame:
+    """The five measures per campaign and UTC event day (events without a time are left out)."""
+    from adlens.functions.timebuckets import utc_day
+
+    timed = events.where(F.col("event_time").isNotNull()).withColumn("day", utc_day("event_time"))
+    agg = timed.groupBy("campaign_id", "day").agg(*metric_aggregates("campaign"))
+    return finish_metrics(agg, ["campaign_id", "day"], "campaign")

@@ -134,3 +134,25 @@ def approx_daily_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 def heavy_hitter_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users producing at least 0.1% of all clicks, with approximate click counts."""
     return audience.heavy_hitter_users(topic_events(spark, base_dir))
+
+
+def ad_fatigue_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CTR of each ad by the user's exposure count to it (1 .. 9, 10+)."""
+    return audience.ad_fatigue_curve(topic_events(spark, base_dir))
+
+
+AD_FATIGUE_CURVE_SQL = WITH_EVENTS + f"""
+, ranked AS (
+  SELECT campaign_id, ad_id, event_type,
+         row_number() OVER (PARTITION BY campaign_id, ad_id, user_id
+                            ORDER BY event_time_us, "partition", "offset") AS n
+  FROM events
+  WHERE event_type IN ('click', 'impression') AND campaign_id IS NOT NULL AND ad_id IS NOT NULL
+    AND user_id IS NOT NULL AND event_time IS NOT NULL
+), agg AS (
+  SELECT campaign_id, ad_id, CASE WHEN n >= 10 THEN '10+' ELSE CAST(n AS VARCHAR) END AS exposure,
+         count(*) AS interactions, count(*) FILTER (WHERE event_type = 'click') AS clicks
+  FROM ranked GROUP BY 1, 2, 3
+)
+SELECT campaign_id, ad_id, exposure, interactions, clicks, {ctr_sql('clicks', 'interactions')} AS ctr FROM agg
+"""

@@ -159,3 +159,21 @@ SELECT "timestamp", campaign_id, ad_id, c AS ad_clicks, i AS ad_impressions,
        {ctr_sql('c', 'c + i')} AS ad_ctr
 FROM agg
 """
+
+
+def campaign_daily_event_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks, impressions, cost, interactions and CTR per campaign and UTC event day."""
+    return timing.daily_event_metrics(topic_events(spark, base_dir))
+
+
+CAMPAIGN_DAILY_EVENT_METRICS_SQL = WITH_EVENTS + f"""
+, agg AS (
+  SELECT campaign_id, CAST(timezone('UTC', event_time) AS DATE) AS day,
+         {CLICKS_SQL} AS c, {IMPRESSIONS_SQL} AS i, {COST_SUM_SQL} AS spend
+  FROM events WHERE event_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT campaign_id, day, c AS campaign_clicks, i AS campaign_impressions,
+       CAST(round(spend, 2) AS DOUBLE) AS campaign_cost, c + i AS campaign_interactions,
+       {ctr_sql('c', 'c + i')} AS campaign_ctr
+FROM agg
+"""

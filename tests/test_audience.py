@@ -11,6 +11,7 @@ CASES = [
     (au.suspicious_click_users, au.SUSPICIOUS_CLICK_USERS_SQL),
     (au.new_vs_returning_users, au.NEW_VS_RETURNING_USERS_SQL),
     (au.user_sessions, au.USER_SESSIONS_SQL),
+    (au.ad_fatigue_curve, au.AD_FATIGUE_CURVE_SQL),
 ]
 
 

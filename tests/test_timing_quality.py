@@ -14,6 +14,7 @@ CASES = [
     (ti.hourly_click_anomalies, ti.HOURLY_CLICK_ANOMALIES_SQL),
     (ti.backfill_metric_history, ti.BACKFILL_METRIC_HISTORY_SQL),
     (ti.backfill_ad_metric_history, ti.BACKFILL_AD_METRIC_HISTORY_SQL),
+    (ti.campaign_daily_event_metrics, ti.CAMPAIGN_DAILY_EVENT_METRICS_SQL),
     (qu.validate_event_records, qu.VALIDATE_EVENT_RECORDS_SQL),
     (qu.orphan_ad_events, qu.ORPHAN_AD_EVENTS_SQL),
     (qu.key_value_mismatch, qu.KEY_VALUE_MISMATCH_SQL),

@@ -65,7 +65,8 @@ def main(argv=None) -> None:
     run = sub.add_parser("run", help="run one job over stored tables and write its result as Parquet")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding the <table>.parquet inputs")
-    run.add_argument("--out", required=True, help="output folder (replaced)")
+    run.add_argument("--out", required=True, help="output folder; must not exist unless --replace is given")
+    run.add_argument("--replace", action="store_true", help="replace an existing output folder")
     stream = sub.add_parser("stream", help="stream a Kafka topic into per-batch metric tables")
     stream.add_argument("--servers", required=True)
     stream.add_argument("--topic", required=True)
@@ -83,7 +84,8 @@ def main(argv=None) -> None:
         return
     spark = _session()
     if args.command == "run":
-        find_job(args.job)(spark, args.data).write.mode("overwrite").parquet(args.out)
+        mode = "overwrite" if args.replace else "errorifexists"
+        find_job(args.job)(spark, args.data).write.mode(mode).parquet(args.out)
         return
     from adlens.sources.kafka import read_kafka
     from adlens.streaming import metrics_stream as ms

@@ -32,7 +32,7 @@ def batch_metrics_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.campaign_metrics(csv_events.csv_events(_csv_rows(spark, base_dir)))
 
 
-def write_batch_metrics_from_csv(spark: SparkSession, csv_path: str, out_dir: str) -> None:
+def write_batch_metrics_from_csv(spark: SparkSession, csv_path: str, out_dir: str, mode: str = "errorifexists") -> None:
     """Read event CSV files by header and write campaign and ad metrics tables below ``out_dir``.
 
     The per-ad partial sums are computed once and checkpointed; the campaign
@@ -40,8 +40,8 @@ def write_batch_metrics_from_csv(spark: SparkSession, csv_path: str, out_dir: st
     """
     events = csv_events.csv_events(csv_files.read_events_csv(spark, csv_path))
     partials = metrics.ad_partials(events).checkpoint()
-    metrics.campaign_from_ad_partials(partials).write.mode("overwrite").parquet(f"{out_dir}/campaign_metrics")
-    metrics.ad_from_ad_partials(partials).write.mode("overwrite").parquet(f"{out_dir}/ad_metrics")
+    metrics.campaign_from_ad_partials(partials).write.mode(mode).parquet(f"{out_dir}/campaign_metrics")
+    metrics.ad_from_ad_partials(partials).write.mode(mode).parquet(f"{out_dir}/ad_metrics")
 
 
 BATCH_METRICS_FROM_CSV_SQL = _CSV_EVENTS_SQL + f"""
@@ -63,14 +63,16 @@ def load_event_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_events.valid_csv_events(csv_events.csv_row_reasons(_csv_rows(spark, base_dir)))
 
 
-def write_loaded_event_csv(spark: SparkSession, csv_path: str, valid_path: str, quarantine_path: str) -> None:
+def write_loaded_event_csv(
+    spark: SparkSession, csv_path: str, valid_path: str, quarantine_path: str, mode: str = "errorifexists"
+) -> None:
     """Load CSV files: typed valid rows to ``valid_path``, the rest unchanged with a reason to ``quarantine_path``.
 
     Every input row lands in exactly one of the two tables.
     """
     checked = csv_events.csv_row_reasons(csv_files.read_events_csv(spark, csv_path)).checkpoint()
-    csv_events.valid_csv_events(checked).write.mode("overwrite").parquet(valid_path)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    csv_events.valid_csv_events(checked).write.mode(mode).parquet(valid_path)
+    checked.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_path)
 
 
 LOAD_EVENT_CSV_SQL = f"""
@@ -120,12 +122,17 @@ def publish_csv_to_kafka(spark: SparkSession, csv_path: str, servers: str, topic
     write_kafka(csv_events.encode_messages(rows), servers, topic)
 
 
-def export_events_csv(spark: SparkSession, base_dir: str, out_path: str = None) -> DataFrame:
-    """Write decoded topic events to a CSV folder (header, replaced on rewrite) and read it back."""
+def export_events_csv(spark: SparkSession, base_dir: str, out_path: str = None, replace: bool = False) -> DataFrame:
+    """Write decoded topic events to a CSV folder with a header and read it back.
+
+    Without ``out_path`` the folder is a fresh one below the shared work
+    folder; ``replace=True`` replaces an existing folder at ``out_path``.
+    """
     if out_path is None:
         out_path = tables.new_work_dir(spark, "export_events_csv")
     events = decode.decode_records(tables.read_table(spark, base_dir, tables.TOPIC_RECORDS))
-    csv_files.write_events_csv(events.withColumn("cost_per_click", F.col("cost_per_click").cast("string")), out_path)
+    text = events.withColumn("cost_per_click", F.col("cost_per_click").cast("string"))
+    csv_files.write_events_csv(text, out_path, mode="overwrite" if replace else "errorifexists")
     return csv_files.read_csv_text(spark, out_path)
 
 

@@ -113,9 +113,9 @@ def dedup_metric_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.counted_writes(_campaign_rows(spark, base_dir), "campaign")
 
 
-def write_dedup_metric_history(spark: SparkSession, base_dir: str, out_path: str) -> None:
-    """Write the deduplicated campaign history as a new Parquet table."""
-    dedup_metric_history(spark, base_dir).write.mode("overwrite").parquet(out_path)
+def write_dedup_metric_history(spark: SparkSession, base_dir: str, out_path: str, mode: str = "errorifexists") -> None:
+    """Write the deduplicated campaign history as a new Parquet table (``mode`` as in Spark's writer)."""
+    dedup_metric_history(spark, base_dir).write.mode(mode).parquet(out_path)
 
 
 DEDUP_METRIC_HISTORY_SQL = "WITH " + _counted_sql("campaign_metric_rows", "campaign_id") + """

@@ -20,7 +20,9 @@ def validate_event_records(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def write_validated_records(spark: SparkSession, base_dir: str, clean_path: str, quarantine_path: str) -> None:
+def write_validated_records(
+    spark: SparkSession, base_dir: str, clean_path: str, quarantine_path: str, mode: str = "errorifexists"
+) -> None:
     """Write records that pass to ``clean_path`` and the rest, unchanged, with their reason to ``quarantine_path``.
 
     The reasons are computed once and stored in a checkpoint so both outputs
@@ -32,8 +34,8 @@ def write_validated_records(spark: SparkSession, base_dir: str, clean_path: str,
         "key", "value", "topic", "partition", "offset",
         F.col("arrival_time").alias("timestamp"), "timestampType", "reason",
     ).checkpoint()
-    tagged.where(F.col("reason") == "ok").drop("reason").write.mode("overwrite").parquet(clean_path)
-    tagged.where(F.col("reason") != "ok").write.mode("overwrite").parquet(quarantine_path)
+    tagged.where(F.col("reason") == "ok").drop("reason").write.mode(mode).parquet(clean_path)
+    tagged.where(F.col("reason") != "ok").write.mode(mode).parquet(quarantine_path)
 
 
 VALIDATE_EVENT_RECORDS_SQL = WITH_EVENTS + """

@@ -119,12 +119,14 @@ def backfill_metric_history(spark: SparkSession, base_dir: str, bucket="5 second
     return timing.backfill_history(topic_events(spark, base_dir), "campaign", seconds)
 
 
-def write_backfilled_history(spark: SparkSession, base_dir: str, out_dir: str, bucket="5 seconds") -> None:
+def write_backfilled_history(
+    spark: SparkSession, base_dir: str, out_dir: str, bucket="5 seconds", mode: str = "errorifexists"
+) -> None:
     """Write both backfilled history tables (campaign and ad, same buckets) below ``out_dir``."""
     seconds = parse_duration_seconds(bucket)
     events = topic_events(spark, base_dir)
     for level in ("campaign", "ad"):
-        timing.backfill_history(events, level, seconds).write.mode("overwrite").parquet(
+        timing.backfill_history(events, level, seconds).write.mode(mode).parquet(
             f"{out_dir.rstrip('/')}/{level}_metric_history"
         )
 

@@ -37,9 +37,13 @@ def read_events_csv(spark: SparkSession, path: str, streaming: bool = False) ->
     return df.select(*CSV_COLUMNS)
 
 
-def write_events_csv(df: DataFrame, path: str) -> None:
-    """Write event rows as CSV with a header, replacing earlier output at ``path``."""
-    df.select(*CSV_COLUMNS).write.mode("overwrite").options(**_WRITE).csv(path)
+def write_events_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write event rows as CSV with a header.
+
+    By default ``path`` must not exist yet; ``mode="overwrite"`` replaces
+    earlier output there.
+    """
+    df.select(*CSV_COLUMNS).write.mode(mode).options(**_WRITE).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

@@ -47,7 +47,9 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     df = spark.createDataFrame(rows, "event_id string, event_type string, user_id string, ad_id string, campaign_id string, cost_per_click string")
     path = str(tmp_path / "csv")
     csv_files.write_events_csv(df, path)
-    csv_files.write_events_csv(df, path)
+    with pytest.raises(Exception):
+        csv_files.write_events_csv(df, path)
+    csv_files.write_events_csv(df, path, mode="overwrite")
     back = csv_files.read_events_csv(spark, path).orderBy("event_id").collect()
     assert [tuple(r) for r in back] == rows
 

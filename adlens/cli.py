@@ -67,6 +67,9 @@ def main(argv=None) -> None:
     run.add_argument("--data", required=True, help="folder holding the <table>.parquet inputs")
     run.add_argument("--out", required=True, help="output folder; must not exist unless --replace is given")
     run.add_argument("--replace", action="store_true", help="replace an existing output folder")
+    dec = sub.add_parser("decode", help="decode the stored topic once into a day-partitioned events table")
+    dec.add_argument("--data", required=True)
+    dec.add_argument("--out", required=True)
     stream = sub.add_parser("stream", help="stream a Kafka topic into per-batch metric tables")
     stream.add_argument("--servers", required=True)
     stream.add_argument("--topic", required=True)
@@ -87,6 +90,11 @@ def main(argv=None) -> None:
         mode = "overwrite" if args.replace else "errorifexists"
         find_job(args.job)(spark, args.data).write.mode(mode).parquet(args.out)
         return
+    if args.command == "decode":
+        from adlens.plans.decoded import write_decoded_events
+
+        write_decoded_events(spark, args.data, args.out)
+        return
     from adlens.sources.kafka import read_kafka
     from adlens.streaming import metrics_stream as ms
     from adlens.streaming.tables import BatchPartitionedTable

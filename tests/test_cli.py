@@ -18,3 +18,19 @@ def test_run_writes_the_result(spark, sf_dir, tmp_path):
     out = str(tmp_path / "report")
     cli.main(["run", "campaign_metrics", "--data", sf_dir, "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_decoded_table_gives_the_same_metrics(spark, sf_dir, tmp_path):
+    from adlens.operators import metrics
+    from adlens.plans import decoded, topic_metrics
+
+    out = str(tmp_path / "decoded")
+    cli.main(["decode", "--data", sf_dir, "--out", out])
+    table = decoded.read_decoded_events(spark, out)
+    got = metrics.ad_metrics(table)
+    want = topic_metrics.ad_metrics(spark, sf_dir)
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+    days = table.where("event_day = date'2026-03-10'")
+    assert "PartitionFilters: [isnotnull(event_day" in days._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))

@@ -33,21 +33,48 @@ def key_to_text(key="key") -> Column:
     return F.nullif(_col(key).cast("string"), F.lit(""))
 
 
+# Letters that Java's number parser (behind Spark's string-to-double cast)
+# accepts but a plain decimal number never holds: NaN, Infinity, hex floats
+# and the d/f type suffixes.
+NON_DECIMAL_LETTERS = "dDfFxXnNiIpP"
+
+
+def is_plain_number(text) -> Column:
+    """True when text is a plain decimal or scientific number (as ``NUMBER_PATTERN`` states).
+
+    Checked without a regular expression: the text must cast to a double
+    and hold none of ``NON_DECIMAL_LETTERS``.
+    """
+    t = _col(text)
+    return t.try_cast("double").isNotNull() & (F.translate(t, NON_DECIMAL_LETTERS, "") == t)
+
+
 def epoch_seconds(text) -> Column:
     """Epoch seconds from number text; NULL unless a finite in-range number."""
     t = _col(text)
-    secs = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(secs.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), secs)
+    secs = t.try_cast("double")
+    in_range = (secs >= F.lit(MIN_EPOCH_SECONDS)) & (secs <= F.lit(MAX_EPOCH_SECONDS))
+    return F.when(is_plain_number(t) & in_range, secs)
+
+
+def seconds_to_timestamp(secs) -> Column:
+    """Epoch seconds (a double) rounded half-up to a whole second, as a timestamp."""
+    return F.timestamp_seconds(F.round(_col(secs), 0).cast("bigint"))
+
+
+def seconds_to_timestamp_micros(secs) -> Column:
+    """Epoch seconds (a double) kept to the microsecond, as a timestamp."""
+    return F.timestamp_micros(F.round(_col(secs) * F.lit(1_000_000), 0).cast("bigint"))
 
 
 def epoch_to_timestamp(text) -> Column:
     """Epoch seconds text rounded half-up to a whole second, as a timestamp."""
-    return F.timestamp_seconds(F.round(epoch_seconds(text), 0).cast("bigint"))
+    return seconds_to_timestamp(epoch_seconds(text))
 
 
 def epoch_to_timestamp_micros(text) -> Column:
     """Epoch seconds text kept to the microsecond, as a timestamp."""
-    return F.timestamp_micros(F.round(epoch_seconds(text) * F.lit(1_000_000), 0).cast("bigint"))
+    return seconds_to_timestamp_micros(epoch_seconds(text))
 
 
 def cast_cost(text) -> Column:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from adlens.functions.parsing import (
     cast_cost,
-    epoch_to_timestamp,
-    epoch_to_timestamp_micros,
+    epoch_seconds,
     key_to_text,
     payload_to_text,
+    seconds_to_timestamp,
+    seconds_to_timestamp_micros,
 )
 from adlens.schemas import EVENT_FIELDS
 
@@ -49,11 +50,15 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     base = records.withColumnRenamed("timestamp", "arrival_time")
     parsed = extract_json_fields(base)
-    return parsed.select(
+    # Epoch seconds are computed once in their own projection: the number
+    # check is not cheap, and Catalyst keeps a non-trivial column that is
+    # used twice instead of inlining it into both timestamps.
+    with_secs = parsed.withColumn("_secs", epoch_seconds("timestamp_text"))
+    return with_secs.select(
         *[c for c in parsed.columns if c not in ("timestamp_text", "cost_text")],
         key_to_text("key").alias("key_text"),
-        epoch_to_timestamp("timestamp_text").alias("event_time"),
-        epoch_to_timestamp_micros("timestamp_text").alias("event_time_us"),
+        seconds_to_timestamp("_secs").alias("event_time"),
+        seconds_to_timestamp_micros("_secs").alias("event_time_us"),
         cast_cost("cost_text").alias("cost_per_click"),
         "timestamp_text",
         "cost_text",

@@ -52,3 +52,43 @@ def test_metrics_do_not_depend_on_split(spark, sf_dir, pieces, seed):
     rolled = metrics.campaign_from_ad_partials(merged)
     key = lambda r: (r[0] is None, r[0] or "")
     assert sorted(map(tuple, rolled.collect()), key=key) == sorted(map(tuple, whole.collect()), key=key)
+
+
+_TEXT = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(_TEXT, _TEXT, _TEXT, _TEXT, _TEXT,
+                          st.one_of(st.none(), st.decimals(min_value=0, max_value=10**6, places=2)),
+                          st.floats(min_value=0, max_value=4e9)), min_size=1, max_size=20))
+def test_decoding_undoes_encoding(spark, rows):
+    """Random made-up events survive encoding to topic records and decoding back."""
+    from datetime import datetime, timedelta, timezone
+
+    from pyspark.sql import functions as F
+
+    from adlens.operators.csv_events import encode_messages
+    from adlens.operators.decode import parse_records
+
+    df = spark.createDataFrame(
+        [(i, *r) for i, r in enumerate(rows)],
+        "seq long, event_id string, event_type string, user_id string, ad_id string, campaign_id string, "
+        "cost_per_click decimal(18,2), secs double",
+    )
+    encoded = encode_messages(df, timestamp=F.col("secs")).select(
+        "key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    back = parse_records(encoded).collect()
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+    def micros(ts):
+        return None if ts is None else (ts.replace(tzinfo=timezone.utc) - epoch) // timedelta(microseconds=1)
+
+    got = sorted(((r.event_id, r.event_type, r.user_id, r.ad_id, r.campaign_id,
+                   None if r.cost_per_click is None else Decimal(r.cost_per_click).quantize(Decimal("0.01")),
+                   micros(r.event_time_us), r.key_text) for r in back), key=repr)
+    want = sorted(((e, t, u, a, c, p, int(Decimal(s * 1e6).quantize(Decimal(1), rounding=ROUND_HALF_UP)), c or None)
+                   for e, t, u, a, c, p, s in rows), key=repr)
+    assert got == want

@@ -1,7 +1,6 @@
 """Jobs over the stored metric history: totals, trends, replay cleanup and stream health."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlens.functions.timebuckets import parse_duration_seconds
 from adlens.operators import history

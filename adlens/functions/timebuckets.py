@@ -4,6 +4,8 @@ Everything is computed from epoch seconds, so results do not depend on the
 session time zone.
 """
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +49,21 @@ def parse_duration_seconds(text) -> int:
     if unit not in units:
         raise ValueError(f"unknown duration unit in {text!r}")
     return int(float(amount) * units[unit])
+
+
+def utc_instant(value) -> Column:
+    """A timestamp literal for ``value``, read as UTC unless it carries its own offset.
+
+    Accepts a ``datetime``, a ``date`` (its midnight) or ISO-8601 text such as
+    ``"2026-03-01"``, ``"2026-03-01 12:00"`` or ``"2026-03-01T12:00:00+01:00"``.
+    The session time zone plays no part.
+    """
+    if isinstance(value, str):
+        value = datetime.fromisoformat(value.strip().replace("Z", "+00:00"))
+    if isinstance(value, date) and not isinstance(value, datetime):
+        value = datetime(value.year, value.month, value.day)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    micros = (value - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
+

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import measures as M
-from adlens.functions.timebuckets import bucket_start, utc_day
+from adlens.functions.timebuckets import bucket_start, utc_day, utc_instant
 from adlens.operators.sequences import consecutive_pairs
 
 CENTS = "decimal(18,2)"
@@ -50,13 +50,17 @@ def _sums(prefix: str) -> list:
 
 
 def totals(rows: DataFrame, level: str = "campaign", start=None, end=None) -> DataFrame:
-    """Summed measures per group over ``start <= timestamp < end`` (either bound optional)."""
+    """Summed measures per group over ``start <= timestamp < end`` (either bound optional).
+
+    Bounds are datetimes, dates or ISO-8601 text, read as UTC unless they
+    carry an offset.
+    """
     if end is not None:
         # A copy at or after ``end`` is never the earliest of a write that counts.
-        rows = rows.where(F.col("timestamp") < F.lit(end).cast("timestamp"))
+        rows = rows.where(F.col("timestamp") < utc_instant(end))
     counted = counted_writes(rows, level)
     if start is not None:
-        counted = counted.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
+        counted = counted.where(F.col("timestamp") >= utc_instant(start))
     keys = group_keys(level)
     agg = counted.groupBy(*keys).agg(*_sums(level))
     return agg.select(

@@ -45,3 +45,18 @@ def test_dedup_is_idempotent(spark, odd_dir):
     once = hi.dedup_metric_history(spark, odd_dir)
     twice = counted_writes(once, "campaign")
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def test_range_bounds_are_utc_whatever_the_session_zone(spark, sf_dir):
+    from datetime import datetime, timezone
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        text = sorted(map(tuple, hi.campaign_totals(spark, sf_dir, start="2026-03-13 09:40", end="2026-03-13 11:00").collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    aware = sorted(map(tuple, hi.campaign_totals(
+        spark, sf_dir, start=datetime(2026, 3, 13, 9, 40, tzinfo=timezone.utc),
+        end="2026-03-13T12:00:00+01:00").collect()), key=str)
+    assert text == aware and text

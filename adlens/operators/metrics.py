@@ -94,17 +94,29 @@ def metrics_rollup(events: DataFrame) -> DataFrame:
     ).withColumn("ctr", M.ctr_percent("clicks", "interactions"))
 
 
-def competition_rank(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
+def competition_rank(df: DataFrame, value_col: str, rank_col: str, ranges: int = None) -> DataFrame:
     """Add ``1 + number of rows with a strictly larger value`` (ties share a rank).
 
-    The ordering runs over the distinct values only, with their row counts,
-    which is far smaller than the rows themselves; the ranks are then joined
-    back on the value.
+    Distinct values with their row counts are range-partitioned, largest
+    first, into ``ranges`` parts (default: the shuffle partition count) and
+    checkpointed, so partition ids stay fixed.  Each part counts the rows
+    above it with a prefix sum over the per-part totals (one row per part)
+    and ranks its own values with a window that sees only that part; no
+    task holds all values.  NULL values rank last.
     """
-    values = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_rows"))
-    above = Window.orderBy(F.desc_nulls_last(value_col)).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = values.select(
-        F.col(value_col).alias("_value"),
-        (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("int").alias(rank_col),
+    spark = df.sparkSession
+    parts = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = df.groupBy(F.col(value_col).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    ranged = (
+        values.repartitionByRange(parts, F.desc_nulls_last("_value"))
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
     )
+    totals = ranged.groupBy("_part").agg(F.sum("_rows").alias("_part_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_part_rows").over(before), F.lit(0)).alias("_offset"))
+    above = Window.partitionBy("_part").orderBy(F.desc_nulls_last("_value")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = ranged.withColumn("_inside", F.coalesce(F.sum("_rows").over(above), F.lit(0))).join(
+        F.broadcast(offsets), "_part"
+    ).select("_value", (F.col("_offset") + F.col("_inside") + 1).cast("int").alias(rank_col))
     return df.join(ranks, df[value_col].eqNullSafe(ranks["_value"])).drop("_value")

@@ -21,3 +21,19 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), duck(base), sql)
+
+
+def test_competition_rank_across_many_ranges(spark):
+    import random
+
+    from adlens.operators.metrics import competition_rank
+
+    # Made-up spend values with many ties and a NULL, ranked over five ranges.
+    rnd = random.Random(3)
+    values = [round(rnd.choice([0.0, 1.5, 2.25, 7.0, 10.0, rnd.uniform(0, 50)]), 2) for _ in range(400)] + [None]
+    df = spark.createDataFrame([(f"c{i}", v) for i, v in enumerate(values)], "campaign_id string, cost double")
+    got = {r.campaign_id: r.spend_rank for r in competition_rank(df, "cost", "spend_rank", ranges=5).collect()}
+    present = [v for v in values if v is not None]
+    for i, v in enumerate(values):
+        expected = 1 + (sum(1 for w in present if w > v) if v is not None else len(present))
+        assert got[f"c{i}"] == expected

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import measures as M
 from adlens.functions.timebuckets import bucket_start, utc_day, utc_instant
+from adlens.operators.dedup import keep_first
 from adlens.operators.sequences import consecutive_pairs
 
 CENTS = "decimal(18,2)"
@@ -26,18 +27,21 @@ def counted_writes(rows: DataFrame, level: str = "campaign") -> DataFrame:
     """One row per stored write: replayed copies collapse to the earliest one.
 
     Copies with the same earliest stamp are ordered by their measures, so
-    the choice is repeatable.  Rows without a pipeline id all count; they
-    are spread by their stamp rather than gathered under the NULL key.
+    the choice is repeatable.  The choice is an aggregate, combined inside
+    each task before the shuffle, so a write with very many copies never
+    lands whole in one task.  Rows without a pipeline id all count; equal
+    rows among them are kept with their multiplicity.
     """
     prefix = "campaign" if level == "campaign" else "ad"
     keys = ["pipeline_id", "batch_id", *group_keys(level)]
-    untracked = F.when(F.col("pipeline_id").isNull(), F.col("timestamp"))
     measures = [f"{prefix}_{m}" for m in ("clicks", "impressions", "cost", "interactions", "ctr")]
-    order = Window.partitionBy(*keys, untracked).orderBy(
-        F.asc_nulls_first("timestamp"), *[F.asc_nulls_first(c) for c in measures]
+    return keep_first(
+        rows,
+        F.col("pipeline_id").isNotNull(),
+        keys,
+        ["timestamp", *measures],
+        F.struct(*rows.columns),
     )
-    ranked = rows.withColumn("_copy", F.row_number().over(order))
-    return ranked.where(F.col("pipeline_id").isNull() | (F.col("_copy") == 1)).drop("_copy")
 
 
 def _sums(prefix: str) -> list:

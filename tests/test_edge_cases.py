@@ -92,3 +92,19 @@ def test_ad_rows_sum_to_campaign_rows(spark, sf_dir):
     camps = metrics.campaign_metrics(events).select("campaign_id", F.col("campaign_clicks").alias("c"),
                                                     F.col("campaign_impressions").alias("i"))
     assert sorted(map(tuple, ads.collect()), key=str) == sorted(map(tuple, camps.collect()), key=str)
+
+
+def test_dedup_with_a_hot_copy_group_and_null_ids(spark):
+    """Made-up records: one id re-sent 3000 times, plus NULL-id records stored twice."""
+    from adlens.operators.dedup import first_copy_per_event
+
+    rows = [("hot", p, o, "click") for p in range(4) for o in range(750)]
+    rows += [("e1", 0, 9000, "impression"), ("e1", 1, 5, "impression")]
+    rows += [(None, 2, 77, "click"), (None, 2, 77, "click"), (None, 3, 78, "impression")]
+    df = spark.createDataFrame(rows, "event_id string, partition int, offset long, event_type string").repartition(4)
+    out = first_copy_per_event(df)
+    got = sorted((tuple(r) for r in out.collect()), key=repr)
+    assert got == sorted([("hot", 0, 0, "click"), ("e1", 0, 9000, "impression"),
+                          (None, 2, 77, "click"), (None, 2, 77, "click"), (None, 3, 78, "impression")], key=repr)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan

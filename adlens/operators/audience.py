@@ -107,44 +107,39 @@ def new_vs_returning_users(events: DataFrame) -> DataFrame:
     ).withColumn("returning_users", F.col("active_users") - F.col("new_users"))
 
 
-def user_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def user_sessions(events: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 60) -> DataFrame:
     """Sessions per user: runs of events less than ``gap_seconds`` apart.
 
-    Events are cut into ``gap_seconds``-wide time slices.  Any event closer
-    than the gap to a later one lies in the same slice or the one before, so
-    session starts are found with a window inside each (user, slice) plus
-    the last time of the previous slice.  Each event then takes the latest
-    start at or before it: within its slice from a running maximum, and
-    otherwise from a running maximum over per-slice summaries.  A heavy user
-    is therefore spread over many tasks, one per slice.
+    Events are cut into ``chunk_seconds``-wide time chunks.  Ordering work
+    (the previous event, the latest session start) runs inside each (user,
+    chunk) only.  What happened before a chunk - the user's last event time
+    and latest session start - comes from running maxima over per-chunk
+    summaries, one row per active minute of the user.  A heavy user is
+    therefore spread over many tasks, one per active minute.
     """
     # The narrow event columns are written once to the checkpoint folder;
-    # the per-slice summaries and the final grouping all read that copy
-    # instead of decoding the records again.
+    # every later branch reads that copy instead of decoding the records again.
     ev = (
         events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
         .select("user_id", F.unix_seconds("event_time").alias("t"), M.is_click().alias("is_click"), "ad_id")
-        .withColumn("slice", F.floor(F.col("t") / F.lit(gap_seconds)))
+        .withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_seconds)))
         .checkpoint()
     )
-    slice_last = ev.groupBy("user_id", "slice").agg(F.max("t").alias("prev_slice_last"))
-    slice_last = slice_last.withColumn("slice", F.col("slice") + 1)
-    by_time = Window.partitionBy("user_id", "slice").orderBy("t")
-    ev = ev.withColumn("prev_t", F.lag("t").over(by_time)).join(
-        slice_last, ["user_id", "slice"], "left"
+    earlier_chunks = Window.partitionBy("user_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_last = ev.groupBy("user_id", "chunk").agg(F.max("t").alias("last_t")).select(
+        "user_id", "chunk", F.max("last_t").over(earlier_chunks).alias("prev_chunk_last")
     )
-    prev = F.coalesce(F.col("prev_t"), F.col("prev_slice_last"))
+    by_time = Window.partitionBy("user_id", "chunk").orderBy("t")
+    ev = ev.join(chunk_last, ["user_id", "chunk"]).withColumn("prev_t", F.lag("t").over(by_time))
+    prev = F.coalesce(F.col("prev_t"), F.col("prev_chunk_last"))
     ev = ev.withColumn(
         "start_t", F.when(prev.isNull() | (F.col("t") - prev >= gap_seconds), F.col("t"))
     ).withColumn("run_start", F.max("start_t").over(by_time))
-    slice_starts = ev.groupBy("user_id", "slice").agg(F.max("start_t").alias("slice_start"))
-    earlier = Window.partitionBy("user_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = slice_starts.select(
-        "user_id", "slice", F.max("slice_start").over(earlier).alias("carry_start")
-    )
-    ev = ev.join(carry, ["user_id", "slice"], "left").withColumn(
-        "session", F.coalesce("run_start", "carry_start")
+    chunk_starts = ev.groupBy("user_id", "chunk").agg(F.max("start_t").alias("chunk_start"))
+    carry = chunk_starts.select(
+        "user_id", "chunk", F.max("chunk_start").over(earlier_chunks).alias("carry_start")
     )
+    ev = ev.join(carry, ["user_id", "chunk"]).withColumn("session", F.coalesce("run_start", "carry_start"))
     return ev.groupBy("user_id", "session").agg(
         F.timestamp_seconds(F.min("t")).alias("session_start"),
         F.timestamp_seconds(F.max("t")).alias("session_end"),
@@ -241,25 +236,42 @@ def heavy_hitter_users(events: DataFrame, support: float = 0.001, error: float =
     ).select("user_id", "approx_clicks", total.cast("bigint").alias("total_clicks"))
 
 
-def ad_fatigue_curve(events: DataFrame, cap: int = 10) -> DataFrame:
+def ad_fatigue_curve(events: DataFrame, cap: int = 10, chunk_seconds: int = 60) -> DataFrame:
     """CTR of each ad by how many times the same user had already interacted with it.
 
     Each click or impression of a (campaign, ad, user) gets its 1-based
     position in event-time order (ties by topic position); positions from
-    ``cap`` on are pooled as ``cap``+.  The window is per (campaign, ad,
-    user): one user's history with one ad, never a whole campaign.
+    ``cap`` on are pooled as ``cap``+.  Events are cut into time chunks: a
+    window over per-chunk counts (one row per active minute of the pair)
+    gives how many exposures came before each chunk, and events are ranked
+    only inside their (pair, chunk), so a user who sees one ad very often is
+    spread over many tasks.
     """
+    pair = ["campaign_id", "ad_id", "user_id"]
     seen = events.where(
         (M.is_click() | M.is_impression())
         & F.col("campaign_id").isNotNull()
         & F.col("ad_id").isNotNull()
         & F.col("user_id").isNotNull()
         & F.col("event_time").isNotNull()
+    ).select(
+        *pair,
+        "event_time_us",
+        "partition",
+        "offset",
+        M.is_click().alias("is_click"),
+        F.floor(F.unix_micros("event_time_us") / F.lit(chunk_seconds * 1_000_000)).alias("chunk"),
+    )
+    earlier = Window.partitionBy(*pair).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = seen.groupBy(*pair, "chunk").agg(F.count(F.lit(1)).alias("n")).select(
+        *pair, "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    order = Window.partitionBy(*pair, "chunk").orderBy("event_time_us", "partition", "offset")
+    ranked = seen.join(chunks, [*pair, "chunk"]).withColumn(
+        "n", F.col("before") + F.row_number().over(order)
     )
-    order = Window.partitionBy("campaign_id", "ad_id", "user_id").orderBy("event_time_us", "partition", "offset")
-    ranked = seen.withColumn("n", F.row_number().over(order))
     bucket = F.when(F.col("n") >= cap, F.lit(f"{cap}+")).otherwise(F.col("n").cast("string"))
     agg = ranked.groupBy("campaign_id", "ad_id", bucket.alias("exposure")).agg(
-        F.count(F.lit(1)).alias("interactions"), M.click_count().alias("clicks")
+        F.count(F.lit(1)).alias("interactions"), F.count_if("is_click").alias("clicks")
     )
     return agg.withColumn("ctr", M.ctr_percent("clicks", "interactions"))

@@ -116,3 +116,32 @@ def test_heavy_hitters_summary_is_bounded_under_many_users(spark):
     assert [r.user_id for r in rows] == ["heavy"]
     assert abs(rows[0].approx_clicks - 3000) <= 0.005 * total
     assert rows[0].total_clicks == total
+
+
+def test_fatigue_curve_for_a_hot_pair_matches_brute_force(spark):
+    """Made-up exposures: one user sees one ad 500 times across many minutes, with equal stamps."""
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from adlens.operators.audience import ad_fatigue_curve
+
+    base = 1_700_000_000_000_000
+    rows = []
+    for i in range(500):
+        t = base + (i // 3) * 20_000_000  # three events share each stamp, 20 s apart
+        rows.append(("camp_1", "ad_1", "u_hot", t, 0, i, "click" if i % 4 == 0 else "impression"))
+    rows += [("camp_1", "ad_1", "u_2", base, 1, 0, "click"), ("camp_1", "ad_2", "u_hot", base, 1, 1, "view")]
+    df = spark.createDataFrame(
+        rows, "campaign_id string, ad_id string, user_id string, us long, partition int, offset long, event_type string"
+    ).withColumn("event_time_us", F.timestamp_micros("us")).withColumn("event_time", F.col("event_time_us"))
+    got = {(r.ad_id, r.exposure): (r.interactions, r.clicks) for r in ad_fatigue_curve(df).collect()}
+    want = Counter()
+    clicks = Counter()
+    for n, r in enumerate(sorted((r for r in rows if r[2] == "u_hot" and r[1] == "ad_1"), key=lambda r: (r[3], r[4], r[5])), 1):
+        b = "10+" if n >= 10 else str(n)
+        want[("ad_1", b)] += 1
+        clicks[("ad_1", b)] += r[6] == "click"
+    want[("ad_1", "1")] += 1
+    clicks[("ad_1", "1")] += 1
+    assert got == {k: (v, clicks[k]) for k, v in want.items()}

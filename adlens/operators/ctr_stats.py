@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,14 +53,18 @@ def compare_with_rest_of_campaign(events: DataFrame) -> DataFrame:
         .groupBy("campaign_id", "ad_id")
         .agg(M.click_count().alias("clicks"), (M.click_count() + M.impression_count()).alias("interactions"))
     )
-    campaign = Window.partitionBy("campaign_id")
-    both = per_ad.select(
+    # Campaign totals are an aggregate joined back, not a window, so a
+    # campaign with very many ads is not gathered into one task.
+    totals = per_ad.groupBy("campaign_id").agg(
+        F.sum("clicks").alias("_k"), F.sum("interactions").alias("_n")
+    )
+    both = per_ad.join(totals, "campaign_id").select(
         "campaign_id",
         "ad_id",
         "clicks",
         "interactions",
-        (F.sum("clicks").over(campaign) - F.col("clicks")).alias("rest_clicks"),
-        (F.sum("interactions").over(campaign) - F.col("interactions")).alias("rest_interactions"),
+        (F.col("_k") - F.col("clicks")).alias("rest_clicks"),
+        (F.col("_n") - F.col("interactions")).alias("rest_interactions"),
     ).where((F.col("interactions") > 0) & (F.col("rest_interactions") > 0))
     n1 = F.col("interactions").cast("double")
     n2 = F.col("rest_interactions").cast("double")

@@ -120,3 +120,18 @@ def competition_rank(df: DataFrame, value_col: str, rank_col: str, ranges: int =
         F.broadcast(offsets), "_part"
     ).select("_value", (F.col("_offset") + F.col("_inside") + 1).cast("int").alias(rank_col))
     return df.join(ranks, df[value_col].eqNullSafe(ranks["_value"])).drop("_value")
+
+
+def top_k_per_group(df: DataFrame, group_col: str, order: list, k: int, spread_col: str, buckets: int = 32) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, with ``rank`` 1..k.
+
+    Rows of a group are first spread over ``buckets`` hash buckets of
+    ``spread_col``; the top ``k`` of each (group, bucket) are kept, and the
+    final ranking sees at most ``k * buckets`` candidates per group.  A
+    group holding a large share of all rows is ranked by many tasks.
+    """
+    bucket = F.pmod(F.xxhash64(spread_col), F.lit(buckets))
+    first = Window.partitionBy(group_col, bucket).orderBy(*order)
+    candidates = df.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r")
+    final = Window.partitionBy(group_col).orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= k)

@@ -4,7 +4,7 @@ These are the batch form of the streaming metrics job: the same decoding and
 the same five measures, computed over a whole snapshot of the topic.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import measures as M
@@ -128,17 +128,13 @@ def ad_share_of_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
         M.click_count().alias("ad_clicks"),
         M.click_cost_sum_or_zero().cast("decimal(38,6)").alias("ad_cost"),
     )
-    # Window over the per-ad table only: one row per ad, so a large campaign
-    # is a handful of rows here, not its raw events.
-    campaign = Window.partitionBy("campaign_id")
-    return per_ad.select(
-        "campaign_id",
-        "ad_id",
-        "ad_clicks",
-        F.sum("ad_clicks").over(campaign).alias("campaign_clicks"),
-        "ad_cost",
-        F.sum("ad_cost").over(campaign).cast("decimal(38,6)").alias("campaign_cost"),
-    ).select(
+    # Campaign totals come from an aggregate of the per-ad rows joined back,
+    # so a campaign with very many ads is not gathered into one task.
+    per_campaign = per_ad.groupBy("campaign_id").agg(
+        F.sum("ad_clicks").alias("campaign_clicks"),
+        F.sum("ad_cost").cast("decimal(38,6)").alias("campaign_cost"),
+    )
+    return per_ad.join(per_campaign, "campaign_id").select(
         "campaign_id",
         "ad_id",
         "ad_clicks",
@@ -183,14 +179,9 @@ def top_ads_by_ctr(spark: SparkSession, base_dir: str, k: int = 3, min_interacti
         .where(F.col("ad_interactions") >= min_interactions)
         .withColumn("ad_ctr", M.ctr_percent("clicks", "ad_interactions"))
     )
-    order = Window.partitionBy("campaign_id").orderBy(
-        F.desc("ad_ctr"), F.desc("ad_interactions"), F.asc("ad_id")
-    )
-    return (
-        per_ad.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("campaign_id", "rank", "ad_id", "ad_ctr", "ad_interactions")
-    )
+    return metrics.top_k_per_group(
+        per_ad, "campaign_id", [F.desc("ad_ctr"), F.desc("ad_interactions"), F.asc("ad_id")], k, "ad_id"
+    ).select("campaign_id", "rank", "ad_id", "ad_ctr", "ad_interactions")
 
 
 TOP_ADS_BY_CTR_SQL = WITH_EVENTS + f"""

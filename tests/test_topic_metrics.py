@@ -37,3 +37,24 @@ def test_competition_rank_across_many_ranges(spark):
     for i, v in enumerate(values):
         expected = 1 + (sum(1 for w in present if w > v) if v is not None else len(present))
         assert got[f"c{i}"] == expected
+
+
+def test_top_k_per_group_with_a_huge_group(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from adlens.operators.metrics import top_k_per_group
+
+    # Made-up ads: one campaign with 2000 ads (many tied CTRs), one with two.
+    rnd = random.Random(5)
+    rows = [("big", f"ad_{i:04d}", float(rnd.randint(0, 20)), rnd.randint(10, 15)) for i in range(2000)]
+    rows += [("small", "ad_a", 50.0, 10), ("small", "ad_b", 50.0, 12)]
+    df = spark.createDataFrame(rows, "campaign_id string, ad_id string, ctr double, n long")
+    order = [F.desc("ctr"), F.desc("n"), F.asc("ad_id")]
+    got = sorted((r.campaign_id, r.rank, r.ad_id) for r in top_k_per_group(df, "campaign_id", order, 3, "ad_id", buckets=7).collect())
+    want = []
+    for camp in ("big", "small"):
+        ranked = sorted((r for r in rows if r[0] == camp), key=lambda r: (-r[2], -r[3], r[1]))[:3]
+        want += [(camp, i + 1, r[1]) for i, r in enumerate(ranked)]
+    assert got == sorted(want)

@@ -36,7 +36,11 @@ def keep_first(df: DataFrame, tracked: Column, keys: list, order_cols: list, unt
 
 
 def first_copy_per_event(events: DataFrame, id_col: str = "event_id") -> DataFrame:
-    """Keep, per non-NULL id, the copy with the smallest (partition, offset); keep all NULL-id records."""
+    """Keep, per non-NULL id, the copy with the smallest (partition, offset); keep all NULL-id records.
+
+    Every column of ``events`` is carried through the aggregate, so select
+    the columns a report needs first (the raw message is large).
+    """
     return keep_first(
         events,
         F.col(id_col).isNotNull(),

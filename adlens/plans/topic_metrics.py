@@ -56,6 +56,10 @@ SELECT campaign_id, ad_id, c AS ad_clicks, i AS ad_impressions,
 FROM sums
 """
 
+# Only these columns travel through the copy-collapsing aggregate (plus the
+# grouping ids of the metric); the raw message is left behind.
+_DEDUP_INPUT = ("event_id", "partition", "offset", "event_type", "cost_per_click")
+
 # Records counted once per event id: the copy at the smallest (partition, offset).
 _DEDUP_EVENTS_SQL = """
 , once AS (
@@ -69,7 +73,8 @@ _DEDUP_EVENTS_SQL = """
 
 def campaign_metrics_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Campaign metrics counting each event id once (first copy on the topic)."""
-    return metrics.campaign_metrics(dedup.first_copy_per_event(topic_events(spark, base_dir)))
+    events = topic_events(spark, base_dir).select(*_DEDUP_INPUT, "campaign_id")
+    return metrics.campaign_metrics(dedup.first_copy_per_event(events))
 
 
 CAMPAIGN_METRICS_DEDUP_SQL = WITH_EVENTS + _DEDUP_EVENTS_SQL + f"""
@@ -86,7 +91,8 @@ FROM sums
 
 def ad_metrics_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ad metrics counting each event id once (first copy on the topic)."""
-    return metrics.ad_metrics(dedup.first_copy_per_event(topic_events(spark, base_dir)))
+    events = topic_events(spark, base_dir).select(*_DEDUP_INPUT, "campaign_id", "ad_id")
+    return metrics.ad_metrics(dedup.first_copy_per_event(events))
 
 
 AD_METRICS_DEDUP_SQL = WITH_EVENTS + _DEDUP_EVENTS_SQL + f"""

@@ -44,6 +44,7 @@ JOB_MODULES = {
     "csv_jobs": ["batch_metrics_from_csv", "load_event_csv", "price_events", "publish_events_to_topic",
                  "export_events_csv"],
     "models": ["ctr_prediction_model", "user_segment_clusters", "forecast_campaign_clicks"],
+    "synthetic": ["synthetic_event_replay"],
 }
 
 

@@ -1,0 +1,26 @@
+"""Repeatable synthetic traffic from the stored catalog, as large as the stored topic."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adlens.operators import synthetic
+from adlens.sources import tables
+
+
+def synthetic_event_replay(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Generated events over the stored catalog, one per stored topic record.
+
+    Users are numbered up to the approximate count of distinct users in the
+    records.  Every draw is hash-derived, so the same tables give the same
+    events on any cluster layout.  This makes load tests of the metrics
+    stream match the size of the real topic.
+    """
+    records = tables.read_table(spark, base_dir, tables.TOPIC_RECORDS)
+    stats = records.select(
+        F.count(F.lit(1)).alias("n"),
+        F.approx_count_distinct(F.get_json_object(F.col("value").cast("string"), "$.user_id")).alias("users"),
+    ).first()
+    catalog = synthetic.number_catalog(tables.read_table(spark, base_dir, tables.AD_CATALOG))
+    return synthetic.generate_ad_events(
+        spark, catalog, events=stats.n, users=max(int(stats.users), 1), seed=seed, broadcast_catalog=False
+    )

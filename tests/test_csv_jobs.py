@@ -133,3 +133,24 @@ def test_generated_click_count_at_one_hundred_thousand_events(spark):
     row = ev.agg(F.count_if(F.col("event_type") == "click").alias("c"), F.count_distinct("ad_id").alias("a"),
                  F.count_distinct("user_id").alias("u")).first()
     assert (row.c, row.a, row.u) == (40868, 100, 1000)
+
+
+def test_synthetic_replay_follows_the_stored_catalog(spark, sf_dir):
+    from adlens.plans.synthetic import synthetic_event_replay
+
+    cat = duck(sf_dir).execute("SELECT ad_id, campaign_id, cpc, ctr FROM ad_catalog").fetchall()
+    records = duck(sf_dir).execute("SELECT count(*) FROM ad_event_records").fetchone()[0]
+    a = synthetic_event_replay(spark, sf_dir)
+    b = synthetic_event_replay(spark, sf_dir)
+    rows = a.collect()
+    assert len(rows) == records
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, b.collect()))
+    by_ad = {r[0]: r for r in cat}
+    for r in rows:
+        ad = by_ad[r.ad_id]
+        assert r.campaign_id == ad[1]
+        assert (r.cost_per_click == ad[2]) if r.event_type == "click" else r.cost_per_click is None
+    expected_click_share = sum(c[3] for c in cat) / len(cat)
+    share = sum(r.event_type == "click" for r in rows) / len(rows)
+    assert abs(share - expected_click_share) < 0.03
+    assert len({r.ad_id for r in rows}) > 0.9 * len(cat)

@@ -87,6 +87,29 @@ def upsert_sinks(campaign_table, ad_table):
     return (lambda df, _: campaign_table.upsert(df), lambda df, _: ad_table.upsert(df))
 
 
+def claim_checkpoint(spark, checkpoint: str, pipeline_id: str) -> None:
+    """Tie ``checkpoint`` to ``pipeline_id``, refusing one that belongs to another pipeline.
+
+    Batch ids restart with a new checkpoint, so stored rows are told apart
+    by pipeline id; sharing a checkpoint between pipelines would let one
+    resume from the other's offsets.  The id is kept in a small JSON folder
+    beside the checkpoint, which Spark's own files never touch.
+    """
+    from pyspark.errors import AnalysisException
+
+    marker = f"{checkpoint.rstrip('/')}_pipeline"
+    try:
+        owner = spark.read.json(marker).first()["pipeline_id"]
+    except AnalysisException:
+        spark.range(1).select(F.lit(pipeline_id).alias("pipeline_id")).write.json(marker)
+        return
+    if owner != pipeline_id:
+        raise ValueError(
+            f"checkpoint {checkpoint} belongs to pipeline {owner!r}, not {pipeline_id!r}; "
+            "a new pipeline needs a checkpoint of its own"
+        )
+
+
 def start_pipeline(
     events: DataFrame,
     writer,
@@ -98,10 +121,14 @@ def start_pipeline(
     """Start the metrics stream; returns the ``StreamingQuery``.
 
     ``checkpoint`` records offsets and commits; a restart resumes after the
-    last committed batch.  ``available_now`` processes what is available
+    last committed batch.  It must belong to the writer's pipeline (see
+    ``claim_checkpoint``).  ``available_now`` processes what is available
     and stops (for backfills and tests); otherwise a processing-time
     trigger runs until stopped.
     """
+    pipeline_id = getattr(writer, "pipeline_id", None) or getattr(getattr(writer, "writer", None), "pipeline_id", None)
+    if pipeline_id:
+        claim_checkpoint(events.sparkSession, checkpoint, pipeline_id)
     w = events.writeStream.outputMode("update").foreachBatch(writer).option("checkpointLocation", checkpoint)
     if query_name:
         w = w.queryName(query_name)

@@ -46,12 +46,14 @@ def event_lag_stats(events: DataFrame, late_seconds: float = 60) -> DataFrame:
     )
 
 
-def approx_event_lag_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_event_lag_quantiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per campaign: approximate 50th, 90th and 99th percentile of delivery lag.
 
     ``percentile_approx`` keeps a mergeable summary per task, so a large
     campaign is summarised in parallel; the rank error is at most
-    ``1 / accuracy`` of the campaign's records.
+    ``1 / accuracy`` of the campaign's records (0.1% by default, well inside
+    a 1% target).  The summary grows with ``accuracy``, and a task holds
+    one per campaign it sees, so the default is kept modest.
     """
     timed = with_lag(events).where(F.col("lag_seconds").isNotNull())
     q = F.percentile_approx("lag_seconds", [0.5, 0.9, 0.99], accuracy)

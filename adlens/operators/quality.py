@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import measures as M
-from adlens.functions.parsing import epoch_seconds, payload_to_text
+from adlens.functions.parsing import epoch_seconds, is_json_object, payload_to_text
 from adlens.operators.sequences import consecutive_pairs
 
+# The message fields as ``parse_records`` leaves them, before any casting.
+RAW_TEXT_FIELDS = ["event_id", "timestamp_text", "event_type", "user_id", "ad_id", "campaign_id", "cost_text"]
+
 # Reasons a topic record fails validation, in the order they are checked.
 RECORD_REASONS = (
     "malformed",
@@ -40,7 +43,7 @@ def record_reasons(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     listed = catalog_pairs(catalog).withColumn("_listed", F.lit(True))
     joined = events.join(listed, ["ad_id", "campaign_id"], "left")
-    is_object = F.json_object_keys(payload_to_text("value")).isNotNull()
+    is_object = is_json_object(payload_to_text("value"), RAW_TEXT_FIELDS)
     missing = (
         F.col("event_id").isNull()
         | F.col("event_type").isNull()

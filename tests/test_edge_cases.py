@@ -108,3 +108,17 @@ def test_dedup_with_a_hot_copy_group_and_null_ids(spark):
                           (None, 2, 77, "click"), (None, 2, 77, "click"), (None, 3, 78, "impression")], key=repr)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan
+
+
+def test_utc_instant_reads_common_forms(spark):
+    from datetime import date, datetime, timedelta, timezone
+
+    from adlens.functions.timebuckets import utc_instant
+
+    forms = [
+        "2026-03-01", "2026-03-01 00:00", "2026-03-01T00:00:00Z", "2026-03-01T01:00:00+01:00",
+        date(2026, 3, 1), datetime(2026, 3, 1), datetime(2026, 2, 28, 19, tzinfo=timezone(timedelta(hours=-5))),
+    ]
+    got = spark.range(1).select(*[F.unix_micros(utc_instant(v)).alias(f"c{i}") for i, v in enumerate(forms)]).first()
+    expected = int(datetime(2026, 3, 1, tzinfo=timezone.utc).timestamp()) * 1_000_000
+    assert set(got) == {expected}

@@ -9,6 +9,9 @@ from functools import lru_cache
 _SPACE = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
+#: Marks that never join a letter or digit in a token.
+_MARKS = ".,;:!?"
+
 #: Chunks that one process remembers, about 150 MB.
 MEMORY = 1_000_000
 
@@ -24,10 +27,40 @@ class ChunkEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.drops_case, self.drops_space = (self._whole(["a"]) == self._whole([x]) for x in ("A", " a"))
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        #: How the model spells each byte.
+        self.letters = {b: c for x in map(chr, range(0x800)) for b, c in zip(x.encode(), spell(x)[0][0])}
+
+    def _whole(self, chunks: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+    def _word(self, chunk: str) -> bytes | None:
+        """The ids of a word of Latin letters, straight from the model; other chunks give None."""
+        word = chunk[1:] if chunk[0] == " " else chunk
+        if not word.isalpha() or max(word) > "\xff":
+            return None
+        word = word if self.drops_space else chunk
+        spelled = (word.lower() if self.drops_case else word).encode().decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode new chunks. A mark after a letter or digit is a token of its own, so the word before it is shared."""
+        marked = [c for c in chunks if c[-1] in _MARKS and c[-2:-1].isalnum()]
+        plain = set(chunks).difference(marked)
+        plain.update(part for c in marked for part in (c[:-1], c[-1]) if part not in self.known)
+        words = {c: self._word(c) for c in plain}
+        others = [c for c, ids in words.items() if ids is None]
+        self.known.update(words)
+        self.known.update(zip(others, self._whole(others)))
+        for c in marked:
+            self.known[c] = self.known[c[:-1]] + self.known[c[-1]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; a null text has none."""
@@ -39,8 +72,7 @@ class ChunkEncoder:
                 if len(self.known) + len(new) > MEMORY:
                     self.known.clear()
                     new = list(set(chunks))
-                for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[chunk] = array("I", coded.ids).tobytes()
+                self._learn(new)
             out.append(b"".join(map(self.known.__getitem__, chunks)))
         return out
 

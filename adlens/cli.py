@@ -4,6 +4,11 @@
     python -m adlens run campaign_metrics --data /data/ads --out /data/reports/campaign_metrics
     python -m adlens stream --servers broker:9092 --topic ad_events --out /data/metrics \\
         --checkpoint /data/ckpt/pl-1 --pipeline-id pl-1
+    python -m adlens stream ... --jdbc-url jdbc:postgresql://db/ads --jdbc-schema ad_stream --jdbc-user ads
+    python -m adlens stream ... --cassandra-keyspace ad_stream
+    python -m adlens publish --csv /data/incoming --servers broker:9092 --topic ad_events
+
+The database password is read from the environment variable JDBC_PASSWORD.
 
 Paths may be on any file system Spark can reach.  ``spark-submit`` options
 (master, memory, packages such as the Kafka connector) are passed as usual.
@@ -11,6 +16,7 @@ Paths may be on any file system Spark can reach.  ``spark-submit`` options
 
 import argparse
 import importlib
+import os
 
 from pyspark.sql import SparkSession
 
@@ -44,7 +50,6 @@ JOB_MODULES = {
     "csv_jobs": ["batch_metrics_from_csv", "load_event_csv", "price_events", "publish_events_to_topic",
                  "export_events_csv"],
     "models": ["ctr_prediction_model", "user_segment_clusters", "forecast_campaign_clicks"],
-    "synthetic": ["synthetic_event_replay"],
 }
 
 
@@ -59,6 +64,27 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("adlens").config("spark.sql.session.timeZone", "UTC").getOrCreate()
 
 
+def metrics_writer(args):
+    """The writer of both metric tables for the destination that the arguments name."""
+    from adlens.sources.cassandra import CassandraTable
+    from adlens.sources.jdbc import JdbcTable
+    from adlens.streaming import metrics_stream as ms
+    from adlens.streaming.tables import AppendOnceTable, BatchPartitionedTable
+
+    names = {"campaign_metrics": ["campaign_id"], "ad_metrics": ["campaign_id", "ad_id"]}
+    if args.jdbc_url:
+        login = {"user": args.jdbc_user, "password": os.environ.get("JDBC_PASSWORD"), "driver": args.jdbc_driver}
+        login = {k: v for k, v in login.items() if v}
+        prefix = f"{args.jdbc_schema}." if args.jdbc_schema else ""
+        stores = [AppendOnceTable(JdbcTable(args.jdbc_url, prefix + name, login), keys) for name, keys in names.items()]
+        return ms.MetricsWriter(*ms.append_once_sinks(*stores, args.pipeline_id), pipeline_id=args.pipeline_id)
+    if args.cassandra_keyspace:
+        stores = [CassandraTable(args.cassandra_keyspace, name) for name in names]
+        return ms.MetricsWriter(*ms.upsert_sinks(*stores), pipeline_id=args.pipeline_id, drop_null_ids=True)
+    stores = [BatchPartitionedTable(f"{args.out}/{name}") for name in names]
+    return ms.MetricsWriter(*ms.partitioned_sinks(*stores), pipeline_id=args.pipeline_id)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="adlens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -74,11 +100,21 @@ def main(argv=None) -> None:
     stream = sub.add_parser("stream", help="stream a Kafka topic into per-batch metric tables")
     stream.add_argument("--servers", required=True)
     stream.add_argument("--topic", required=True)
-    stream.add_argument("--out", required=True, help="folder for the campaign_metrics and ad_metrics tables")
+    to = stream.add_mutually_exclusive_group(required=True)
+    to.add_argument("--out", help="folder for the campaign_metrics and ad_metrics tables")
+    to.add_argument("--jdbc-url", help="database for the two tables, which are created if they are missing")
+    to.add_argument("--cassandra-keyspace", help="keyspace that holds the two tables")
+    stream.add_argument("--jdbc-schema")
+    stream.add_argument("--jdbc-user")
+    stream.add_argument("--jdbc-driver")
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder of this pipeline")
     stream.add_argument("--pipeline-id", required=True, help="a new id for every new checkpoint")
     stream.add_argument("--trigger", default="5 seconds")
     stream.add_argument("--max-offsets-per-trigger", type=int)
+    publish = sub.add_parser("publish", help="publish event CSV files to a Kafka topic")
+    publish.add_argument("--csv", required=True)
+    publish.add_argument("--servers", required=True)
+    publish.add_argument("--topic", required=True)
     args = parser.parse_args(argv)
 
     if args.command == "jobs":
@@ -96,17 +132,19 @@ def main(argv=None) -> None:
 
         write_decoded_events(spark, args.data, args.out)
         return
+    if args.command == "publish":
+        from adlens.plans.csv_jobs import publish_csv_to_kafka
+
+        publish_csv_to_kafka(spark, args.csv, args.servers, args.topic)
+        return
     from adlens.sources.kafka import read_kafka
     from adlens.streaming import metrics_stream as ms
-    from adlens.streaming.tables import BatchPartitionedTable
 
     extra = {}
     if args.max_offsets_per_trigger:
         extra["maxOffsetsPerTrigger"] = args.max_offsets_per_trigger
     records = read_kafka(spark, args.servers, args.topic, **extra)
-    campaign_t = BatchPartitionedTable(f"{args.out}/campaign_metrics")
-    ad_t = BatchPartitionedTable(f"{args.out}/ad_metrics")
-    writer = ms.MetricsWriter(*ms.partitioned_sinks(campaign_t, ad_t), pipeline_id=args.pipeline_id)
+    writer = metrics_writer(args)
     ms.start_pipeline(ms.event_stream(records), writer, args.checkpoint, trigger=args.trigger).awaitTermination()
 
 

@@ -93,12 +93,8 @@ def seconds_between(later, earlier) -> Column:
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1_000_000.0)
 
 
-def is_json_object(value_text, extracted_fields: list) -> Column:
-    """True when the value is a JSON object, given the fields ``json_tuple`` extracted from it.
-
-    ``json_tuple`` yields all-NULL fields for anything that is not an
-    object, so a row with any field set is an object; only all-NULL rows
-    (missing fields or malformed text) are parsed a second time.
-    """
-    any_field = F.coalesce(*[_col(c) for c in extracted_fields]).isNotNull()
-    return F.when(any_field, F.lit(True)).otherwise(F.json_object_keys(_col(value_text)).isNotNull())
+def is_json_object(value_text) -> Column:
+    """True when the text is valid UTF-8 and one JSON object with nothing after it."""
+    text = _col(value_text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.is_valid_utf8(text) & alone & F.json_object_keys(text).isNotNull(), F.lit(False))

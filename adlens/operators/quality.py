@@ -43,7 +43,7 @@ def record_reasons(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     listed = catalog_pairs(catalog).withColumn("_listed", F.lit(True))
     joined = events.join(listed, ["ad_id", "campaign_id"], "left")
-    is_object = is_json_object(payload_to_text("value"), RAW_TEXT_FIELDS)
+    is_object = is_json_object(payload_to_text("value"))
     missing = (
         F.col("event_id").isNull()
         | F.col("event_type").isNull()
@@ -164,7 +164,7 @@ def catalog_validation(catalog: DataFrame) -> DataFrame:
     """One row per catalog row and broken rule: cpc, ctr, ad_id pattern, duplicate id."""
     prefix = F.concat(F.lit("ad_"), F.col("campaign_id"), F.lit("_"))
     suffix = F.substring(F.col("ad_id"), F.length(prefix) + 1, 1 << 30)
-    id_ok = F.coalesce(F.startswith("ad_id", prefix) & suffix.rlike("^[0-9]+$"), F.lit(False))
+    id_ok = F.coalesce(F.startswith("ad_id", prefix) & suffix.rlike(r"^[0-9]+\z"), F.lit(False))
     counted = catalog.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("ad_id")))
     rules = F.array(
         F.when(F.col("cpc").isNull() | (F.col("cpc") <= 0), F.lit("cpc")),

@@ -1,5 +1,7 @@
 """Event time against arrival time: lateness, delivery lag, time profiles and windows."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,16 +149,17 @@ def hourly_click_anomalies(events: DataFrame, sigmas: float = 3.0) -> DataFrame:
     variance = ((n * F.col("q") - F.col("s") * F.col("s")).cast("double")) / (
         F.col("n").cast("double") * F.col("n").cast("double")
     )
-    scored = stats.select(
+    # clicks > mean + sigmas * stddev, multiplied by N and squared, so that no rounding decides.
+    above = n * F.col("clicks") - F.col("s")
+    spread = (n * F.col("q") - F.col("s") * F.col("s")) * F.lit(Decimal(str(sigmas)) ** 2)
+    scored = stats.where((above > 0) & (above * above > spread)).select(
         "campaign_id",
         "hour_start",
         "clicks",
         mean.alias("mean_clicks"),
         F.sqrt(F.greatest(variance, F.lit(0.0))).alias("stddev_clicks"),
     )
-    return scored.where(
-        F.col("clicks") > F.col("mean_clicks") + F.lit(sigmas) * F.col("stddev_clicks")
-    ).withColumn(
+    return scored.withColumn(
         "z", (F.col("clicks") - F.col("mean_clicks")) / F.nullif(F.col("stddev_clicks"), F.lit(0.0))
     )
 

@@ -28,8 +28,14 @@ def _csv_rows(spark, base_dir):
 
 
 def batch_metrics_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clicks, impressions, cost, interactions and CTR per campaign over all CSV rows."""
-    return metrics.campaign_metrics(csv_events.csv_events(_csv_rows(spark, base_dir)))
+    """Clicks, impressions, cost, interactions and CTR per campaign over all CSV rows.
+
+    Writes the campaign table and the ad table below the shared work folder and
+    returns the first.
+    """
+    out = tables.new_work_dir(spark, "batch_metrics_from_csv")
+    _write_metrics(_csv_rows(spark, base_dir), out, "errorifexists")
+    return spark.read.parquet(f"{out}/campaign_metrics")
 
 
 def write_batch_metrics_from_csv(spark: SparkSession, csv_path: str, out_dir: str, mode: str = "errorifexists") -> None:
@@ -38,7 +44,11 @@ def write_batch_metrics_from_csv(spark: SparkSession, csv_path: str, out_dir: st
     The per-ad partial sums are computed once and checkpointed; the campaign
     table is rolled up from them.
     """
-    events = csv_events.csv_events(csv_files.read_events_csv(spark, csv_path))
+    _write_metrics(csv_files.read_events_csv(spark, csv_path), out_dir, mode)
+
+
+def _write_metrics(rows: DataFrame, out_dir: str, mode: str) -> None:
+    events = csv_events.csv_events(rows)
     partials = metrics.ad_partials(events).checkpoint()
     metrics.campaign_from_ad_partials(partials).write.mode(mode).parquet(f"{out_dir}/campaign_metrics")
     metrics.ad_from_ad_partials(partials).write.mode(mode).parquet(f"{out_dir}/ad_metrics")
@@ -59,8 +69,14 @@ FROM sums
 
 
 def load_event_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The valid CSV rows as a typed table."""
-    return csv_events.valid_csv_events(csv_events.csv_row_reasons(_csv_rows(spark, base_dir)))
+    """The valid CSV rows as a typed table.
+
+    Writes them and the quarantined rows to two tables below the shared work
+    folder and returns the first.
+    """
+    out = tables.new_work_dir(spark, "load_event_csv")
+    _write_loaded(_csv_rows(spark, base_dir), f"{out}/valid", f"{out}/quarantine", "errorifexists")
+    return spark.read.parquet(f"{out}/valid")
 
 
 def write_loaded_event_csv(
@@ -70,7 +86,11 @@ def write_loaded_event_csv(
 
     Every input row lands in exactly one of the two tables.
     """
-    checked = csv_events.csv_row_reasons(csv_files.read_events_csv(spark, csv_path)).checkpoint()
+    _write_loaded(csv_files.read_events_csv(spark, csv_path), valid_path, quarantine_path, mode)
+
+
+def _write_loaded(rows: DataFrame, valid_path: str, quarantine_path: str, mode: str) -> None:
+    checked = csv_events.csv_row_reasons(rows).checkpoint()
     csv_events.valid_csv_events(checked).write.mode(mode).parquet(valid_path)
     checked.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_path)
 
@@ -104,12 +124,18 @@ FROM ad_event_csv e JOIN ad_catalog c ON e.ad_id = c.ad_id AND e.campaign_id = c
 
 
 def publish_events_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Topic records (key, value) for every CSV row, stamped with the publish time."""
+    """Topic records (key, value) for every CSV row, stamped with the publish time.
+
+    The records are written to a folder that stands in for the topic, and read
+    back. ``publish_csv_to_kafka`` writes to a real one.
+    """
     rows = _csv_rows(spark, base_dir).withColumn(
         "cost_per_click", cast_cost_trimmed("cost_per_click")
     )
     stamped = csv_events.stamp_ingest_time(rows)
-    return csv_events.encode_messages(stamped, timestamp=F.col("publish_time"))
+    topic = tables.new_work_dir(spark, "publish_events_to_topic")
+    csv_events.encode_messages(stamped, timestamp=F.col("publish_time")).write.parquet(topic)
+    return spark.read.parquet(topic)
 
 
 def publish_csv_to_kafka(spark: SparkSession, csv_path: str, servers: str, topic: str) -> None:

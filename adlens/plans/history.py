@@ -108,13 +108,15 @@ FROM sums
 
 
 def dedup_metric_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored campaign history with replayed writes collapsed to their first copy."""
-    return history.counted_writes(_campaign_rows(spark, base_dir), "campaign")
+    """The stored campaign history with replayed writes collapsed to their first copy, as a new table."""
+    out = tables.new_work_dir(spark, "dedup_metric_history")
+    write_dedup_metric_history(spark, base_dir, out)
+    return spark.read.parquet(out)
 
 
 def write_dedup_metric_history(spark: SparkSession, base_dir: str, out_path: str, mode: str = "errorifexists") -> None:
     """Write the deduplicated campaign history as a new Parquet table (``mode`` as in Spark's writer)."""
-    dedup_metric_history(spark, base_dir).write.mode(mode).parquet(out_path)
+    history.counted_writes(_campaign_rows(spark, base_dir), "campaign").write.mode(mode).parquet(out_path)
 
 
 DEDUP_METRIC_HISTORY_SQL = "WITH " + _counted_sql("campaign_metric_rows", "campaign_id") + """

@@ -14,10 +14,15 @@ def _catalog(spark, base_dir):
 
 
 def validate_event_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every record's position with the first rule it breaks, or 'ok'."""
-    return quality.record_reasons(topic_events(spark, base_dir), _catalog(spark, base_dir)).select(
-        "partition", "offset", "reason"
-    )
+    """Every record's position with the first rule it breaks, or 'ok'.
+
+    Writes the clean and the quarantined records to two tables below the shared
+    work folder and reads the positions from both.
+    """
+    out = tables.new_work_dir(spark, "validate_event_records")
+    write_validated_records(spark, base_dir, f"{out}/clean", f"{out}/quarantine")
+    clean = spark.read.parquet(f"{out}/clean").select("partition", "offset", F.lit("ok").alias("reason"))
+    return clean.union(spark.read.parquet(f"{out}/quarantine").select("partition", "offset", "reason"))
 
 
 def write_validated_records(

@@ -6,6 +6,7 @@ from adlens.functions.timebuckets import parse_duration_seconds
 from adlens.operators import timing
 from adlens.plans.event_sql import CLICKS_SQL, COST_SUM_SQL, IMPRESSIONS_SQL, WITH_EVENTS, ctr_sql
 from adlens.plans.topic_metrics import topic_events
+from adlens.sources import tables
 
 _LAG = "(epoch_us(arrival_time) - epoch_us(event_time_us)) / 1000000.0"
 
@@ -114,9 +115,14 @@ FROM hourly h JOIN stats USING (campaign_id) WHERE h.clicks > m + 3 * sd
 
 
 def backfill_metric_history(spark: SparkSession, base_dir: str, bucket="5 seconds") -> DataFrame:
-    """Campaign metric history rebuilt with fixed event-time buckets in place of batches."""
-    seconds = parse_duration_seconds(bucket)
-    return timing.backfill_history(topic_events(spark, base_dir), "campaign", seconds)
+    """Campaign metric history rebuilt with fixed event-time buckets in place of batches.
+
+    Writes the campaign and the ad history below the shared work folder and
+    returns the first.
+    """
+    out = tables.new_work_dir(spark, "backfill_metric_history")
+    write_backfilled_history(spark, base_dir, out, bucket)
+    return spark.read.parquet(f"{out}/campaign_metric_history")
 
 
 def write_backfilled_history(

@@ -6,6 +6,8 @@ quoted) and writes NULL as an empty field.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.schemas import CSV_COLUMNS, EVENT_CSV
 
@@ -21,20 +23,24 @@ _READ = {"header": "true", "escape": '"', "multiLine": "true"}
 def read_events_csv(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Event rows from CSV files with a header, every column as text.
 
-    A batch read takes the columns by the names in the header, in any order;
-    every file must carry the same header (``enforceSchema=false`` rejects
-    one that differs) and it must name all six event columns.  A streaming
-    read, which needs its schema before any file arrives, declares the six
-    columns in the standard order and rejects a file whose header differs.
+    The columns are taken by the names in each file's header, so files may list
+    them in any order; every file must name all six. A streaming read, which
+    needs its schema before any file arrives, declares the six columns in the
+    standard order and rejects a file whose header differs.
     """
     if streaming:
         df = spark.readStream.schema(EVENT_CSV).options(**_READ).option("enforceSchema", "false").csv(path)
         return df.select(*CSV_COLUMNS)
-    df = spark.read.options(**_READ).option("enforceSchema", "false").csv(path)
-    missing = [c for c in CSV_COLUMNS if c not in df.columns]
-    if missing:
-        raise ValueError(f"CSV header at {path} lacks columns {missing}")
-    return df.select(*CSV_COLUMNS)
+    rows = _positional(spark.read, path).withColumn("_row", F.monotonically_increasing_id())
+    headers = rows.groupBy("file_path").agg(F.min("_row").alias("_row")).select("_row")
+    return bind_by_header(rows).join(headers, "_row", "left_anti").select(*CSV_COLUMNS)
+
+
+def _positional(reader, path: str) -> DataFrame:
+    """Rows of CSV files as they stand, header lines included, with the file of each."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_CSV_COLUMNS])
+    df = reader.schema(schema).options(**{**_READ, "header": "false"}).csv(path)
+    return df.select(*RAW_CSV_COLUMNS, F.col("_metadata.file_path").alias("file_path"))
 
 
 def write_events_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -62,12 +68,7 @@ def read_events_csv_stream_raw(spark: SparkSession, path: str) -> DataFrame:
     columns of every file by that file's own header, so files may list the
     six columns in any order.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_CSV_COLUMNS])
-    df = spark.readStream.schema(schema).options(**{**_READ, "header": "false"}).csv(path)
-    return df.select(*RAW_CSV_COLUMNS, F.col("_metadata.file_path").alias("file_path"))
+    return _positional(spark.readStream, path)
 
 
 def bind_by_header(raw: DataFrame) -> DataFrame:
@@ -79,19 +80,12 @@ def bind_by_header(raw: DataFrame) -> DataFrame:
     the output as rows whose values equal the column names, so the usual
     header filter drops them.
     """
-    from pyspark.sql import functions as F
-
     values = F.array(*[F.col(c) for c in RAW_CSV_COLUMNS])
     is_header = F.coalesce(F.array_sort(values) == F.array(*[F.lit(c) for c in sorted(CSV_COLUMNS)]), F.lit(False))
-    # One row per file of the batch (bounded by the files per trigger).
-    files = raw.groupBy("file_path").agg(F.collect_set(F.when(is_header, values)).alias("orders")).collect()
-    bad = [r.file_path for r in files if len(r.orders) != 1]
-    if bad:
-        raise ValueError("CSV files without one header naming all six event columns: " + ", ".join(bad))
-    order = raw.sparkSession.createDataFrame(
-        [(r.file_path, list(r.orders[0])) for r in files], "file_path string, order array<string>"
-    )
-    bound = raw.join(F.broadcast(order), "file_path")
+    found = raw.groupBy("file_path").agg(F.collect_set(F.when(is_header, values)).alias("orders"))
+    order = found.select("file_path", F.when(F.size("orders") == 1, F.col("orders")[0]).otherwise(F.raise_error(F.concat(
+        F.lit("CSV file without one header naming all six event columns: "), F.col("file_path")))).alias("order"))
+    bound = raw.join(order, "file_path")
     return bound.select(
         *[F.element_at(values, F.array_position(F.col("order"), F.lit(c)).cast("int")).alias(c) for c in CSV_COLUMNS],
         *[c for c in raw.columns if c not in RAW_CSV_COLUMNS and c != "file_path"],

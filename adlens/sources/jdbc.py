@@ -27,6 +27,10 @@ class JdbcTable:
     def append(self, df: DataFrame) -> None:
         df.write.format("jdbc").options(**self.write_options()).mode("append").save()
 
+    def create_if_missing(self, df: DataFrame) -> None:
+        """Create the table with the columns of ``df`` unless it exists; appending no rows does just that."""
+        self.append(df.limit(0))
+
     def stored_batch(self, spark: SparkSession, pipeline_id: str, batch_id: int, columns: list) -> DataFrame:
         """Rows already stored for one (pipeline, batch); the filter runs in the database."""
         cols = ", ".join(columns)

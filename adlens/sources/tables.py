@@ -49,15 +49,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stored table as a file stream: each new file becomes input of a micro-batch.
+def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_bytes_per_trigger: str = None) -> DataFrame:
+    """A stored table as a file stream. A micro-batch takes all new files unless the caller bounds its bytes.
 
     A table stored as a single file is streamed from its folder with a file
     name filter; a table stored as a folder is streamed from the folder.
     """
     path = table_path(base_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))

@@ -34,3 +34,14 @@ def test_decoded_table_gives_the_same_metrics(spark, sf_dir, tmp_path):
     days = table.where("event_day = date'2026-03-10'")
     assert "PartitionFilters: [isnotnull(event_day" in days._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
+def test_stream_writers_match_their_destination():
+    from types import SimpleNamespace
+
+    none = dict(out=None, jdbc_url=None, cassandra_keyspace=None, jdbc_schema=None, jdbc_user=None, jdbc_driver=None, pipeline_id="p")
+    jdbc = cli.metrics_writer(SimpleNamespace(**none | {"jdbc_url": "jdbc:made:up", "jdbc_schema": "s", "jdbc_user": "u"}))
+    store = jdbc.ad_sink.__closure__[0].cell_contents.store
+    assert store.write_options()["dbtable"] == "s.ad_metrics" and store.write_options()["user"] == "u"
+    assert cli.metrics_writer(SimpleNamespace(**none | {"cassandra_keyspace": "k"})).drop_null_ids
+    assert not cli.metrics_writer(SimpleNamespace(**none | {"out": "/made/up"})).drop_null_ids

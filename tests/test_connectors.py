@@ -67,5 +67,5 @@ def test_csv_batch_read_takes_columns_by_header_name(spark, tmp_path):
     assert rows == [("e1", "click", "user_1", "ad_camp_1_1", "camp_1", "1.5")]
     (tmp_path / "short").mkdir()
     (tmp_path / "short" / "part-0.csv").write_text("event_id,event_type\ne1,click\n")
-    with pytest.raises(ValueError):
-        csv_files.read_events_csv(spark, str(tmp_path / "short"))
+    with pytest.raises(Exception, match="without one header"):
+        csv_files.read_events_csv(spark, str(tmp_path / "short")).collect()

@@ -3,6 +3,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from adlens.sources import csv_files
 from adlens.plans import csv_jobs as cj
 from tests.conftest import assert_same_rows, duck
 
@@ -61,20 +62,6 @@ def test_publish_round_trip(spark, request, which):
     assert have == want
 
 
-def test_synthetic_tables_do_not_depend_on_partitioning(spark):
-    from adlens.operators.synthetic import generate_ad_catalog, generate_ad_events
-
-    catalog = generate_ad_catalog(spark, seed=42)
-    a = generate_ad_events(spark, catalog, events=20000, seed=42)
-    b = generate_ad_events(spark, catalog.repartition(7), events=20000, seed=42).repartition(5)
-    key = ["event_number"]
-    assert sorted(map(tuple, a.orderBy(key).collect())) == sorted(map(tuple, b.orderBy(key).collect()))
-    cat = catalog.collect()
-    assert len(cat) == 100 and all(0.2 <= float(r.cpc) <= 1.5 and 0.2 <= r.ctr <= 0.6 for r in cat)
-    stats = a.agg(F.count_if(F.col("event_type") == "click").alias("c"), F.count_distinct("user_id").alias("u")).first()
-    assert 0.3 < stats.c / 20000 < 0.5 and stats.u == 1000
-
-
 def test_fixed_rate_ingest_schedule(spark):
     from decimal import Decimal
 
@@ -93,64 +80,11 @@ def test_fixed_rate_ingest_schedule(spark):
     assert json.loads(bytes(msgs[0].value))["timestamp"] >= 1_700_000_000
 
 
-def _u(purpose, row):
-    return f"(('0x' || substr(md5('42:{purpose}:' || {row}), 1, 8))::BIGINT / 4294967296.0)"
-
-
-GENERATED_EVENTS_SQL = f"""
-WITH ads AS (
-  SELECT k AS ad_number, 'ad_camp_' || (k % 20 + 1) || '_' || (k // 20 + 1) AS ad_id,
-         'camp_' || (k % 20 + 1) AS campaign_id,
-         CAST(floor(20 + 130 * {_u('cpc', 'k')} + 0.5) / 100 AS DECIMAL(18,6)) AS cpc,
-         floor(20 + 40 * {_u('ctr', 'k')} + 0.5) AS pct
-  FROM range(100) t(k)
-), ev AS (
-  SELECT i, CAST(floor(100 * {_u('ad', 'i')}) AS BIGINT) AS ad_number,
-         CAST(floor(1000 * {_u('user', 'i')}) + 1 AS BIGINT) AS u, 100 * {_u('click', 'i')} AS draw
-  FROM range(20000) t(i)
-)
-SELECT i, CASE WHEN draw < pct THEN 'click' ELSE 'impression' END, 'user_' || u, ad_id, campaign_id,
-       CASE WHEN draw < pct THEN cpc END
-FROM ev JOIN ads USING (ad_number)
-"""
-
-
-def test_generated_events_equal_the_same_formula_in_duckdb(spark):
-    import duckdb
-
-    from adlens.operators.synthetic import generate_ad_catalog, generate_ad_events
-
-    got = generate_ad_events(spark, generate_ad_catalog(spark, seed=42).repartition(3), events=20000, seed=42)
-    got = sorted(tuple(r)[:1] + tuple(r)[2:] for r in got.collect())
-    want = sorted(duckdb.sql(GENERATED_EVENTS_SQL).fetchall())
-    assert got == want
-
-
-def test_generated_click_count_at_one_hundred_thousand_events(spark):
-    from adlens.operators.synthetic import generate_ad_catalog, generate_ad_events
-
-    ev = generate_ad_events(spark, generate_ad_catalog(spark, seed=42), events=100_000, seed=42)
-    row = ev.agg(F.count_if(F.col("event_type") == "click").alias("c"), F.count_distinct("ad_id").alias("a"),
-                 F.count_distinct("user_id").alias("u")).first()
-    assert (row.c, row.a, row.u) == (40868, 100, 1000)
-
-
-def test_synthetic_replay_follows_the_stored_catalog(spark, sf_dir):
-    from adlens.plans.synthetic import synthetic_event_replay
-
-    cat = duck(sf_dir).execute("SELECT ad_id, campaign_id, cpc, ctr FROM ad_catalog").fetchall()
-    records = duck(sf_dir).execute("SELECT count(*) FROM ad_event_records").fetchone()[0]
-    a = synthetic_event_replay(spark, sf_dir)
-    b = synthetic_event_replay(spark, sf_dir)
-    rows = a.collect()
-    assert len(rows) == records
-    assert sorted(map(tuple, rows)) == sorted(map(tuple, b.collect()))
-    by_ad = {r[0]: r for r in cat}
-    for r in rows:
-        ad = by_ad[r.ad_id]
-        assert r.campaign_id == ad[1]
-        assert (r.cost_per_click == ad[2]) if r.event_type == "click" else r.cost_per_click is None
-    expected_click_share = sum(c[3] for c in cat) / len(cat)
-    share = sum(r.event_type == "click" for r in rows) / len(rows)
-    assert abs(share - expected_click_share) < 0.03
-    assert len({r.ad_id for r in rows}) > 0.9 * len(cat)
+def test_csv_files_may_order_their_columns_differently(spark, tmp_path):
+    # Made-up rows; the second file repeats its header line as data.
+    (tmp_path / "a.csv").write_text("event_id,event_type,user_id,ad_id,campaign_id,cost_per_click\ne1,click,u1,ad1,c1,1.5\n")
+    header = "campaign_id,cost_per_click,event_type,event_id,ad_id,user_id\n"
+    (tmp_path / "b.csv").write_text(header + "c2,,impression,e2,ad2,u2\n" + header)
+    rows = sorted(tuple(r) for r in csv_files.read_events_csv(spark, str(tmp_path)).collect())
+    assert rows == [("e1", "click", "u1", "ad1", "c1", "1.5"), ("e2", "impression", "u2", "ad2", "c2", None),
+                    ("event_id", "event_type", "user_id", "ad_id", "campaign_id", "cost_per_click")]

@@ -122,3 +122,30 @@ def test_utc_instant_reads_common_forms(spark):
     got = spark.range(1).select(*[F.unix_micros(utc_instant(v)).alias(f"c{i}") for i, v in enumerate(forms)]).first()
     expected = int(datetime(2026, 3, 1, tzinfo=timezone.utc).timestamp()) * 1_000_000
     assert set(got) == {expected}
+
+
+def test_json_objects_stand_alone(spark):
+    from adlens.functions.parsing import is_json_object
+
+    # Made-up values: whole objects, then damaged or other ones.
+    values = [b'{"a": 1}', b' {} ', b'{"a": 1} x', b'{"a": "\xff"}', b'[1]', b'1', b'{"a": 1', b'', None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v binary")
+    got = df.select("i", is_json_object(F.col("v").cast("string")).alias("ok")).orderBy("i").collect()
+    assert [r.ok for r in got] == [True, True] + [False] * 7
+
+
+def test_ad_id_with_a_line_break_is_invalid(spark):
+    from adlens.operators.quality import catalog_validation
+
+    rows = [("ad_c_1", "c", 1.0, 0.5), ("ad_c_2\n", "c", 1.0, 0.5)]
+    df = spark.createDataFrame(rows, "ad_id string, campaign_id string, cpc double, ctr double")
+    assert [tuple(r) for r in catalog_validation(df).collect()] == [("ad_c_2\n", "c", "ad_id")]
+
+
+def test_hours_exactly_on_the_threshold_are_no_anomaly(spark):
+    from adlens.operators.timing import hourly_click_anomalies
+
+    # One click in ten hours lies exactly three deviations above the mean.
+    rows = [("c", f"2026-03-01 {h:02d}:00:00", "click" if h == 3 else "view") for h in range(10)]
+    df = spark.createDataFrame(rows, "campaign_id string, t string, event_type string").withColumn("event_time", F.to_timestamp("t"))
+    assert hourly_click_anomalies(df).count() == 0

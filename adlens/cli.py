@@ -49,6 +49,7 @@ JOB_MODULES = {
     ],
     "csv_jobs": ["batch_metrics_from_csv", "load_event_csv", "price_events", "publish_events_to_topic",
                  "export_events_csv"],
+    "billing": ["campaign_budget_pacing", "campaign_invoices"],
     "models": ["ctr_prediction_model", "user_segment_clusters", "forecast_campaign_clicks"],
 }
 

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "ad_catalog",
+    "campaign_budgets",
     "ad_event_records",
     "ad_event_csv",
     "campaign_metric_rows",

@@ -5,6 +5,7 @@ from typing import BinaryIO
 
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 
 def open_new(folder: str, suffix: str) -> tuple[str, BinaryIO]:
@@ -24,3 +25,12 @@ def open_existing(path: str):
     """A stored file, opened for reading at any position."""
     system, inner = fs.FileSystem.from_uri(path)
     return system.open_input_file(inner)
+
+
+def task_per_file(files: DataFrame) -> DataFrame:
+    """Deal rows with distinct ``path`` to a task each.
+
+    The number of tasks is explicit, because Spark joins partitions by their
+    size, and rows that name large files are small.
+    """
+    return files.repartitionByRange(max(1, files.count()), "path")

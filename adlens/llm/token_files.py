@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.common import stored
-from adlens.llm.files import open_existing, open_new
+from adlens.llm.files import open_existing, open_new, task_per_file
 from adlens.llm.tokens import encoder
 from adlens.sources.tables import new_work_dir
 
@@ -202,5 +202,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         )
                         start += int(ends[-1])
 
-    spread = files.select("path", "start").repartition("path")
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return task_per_file(files.select("path", "start")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.common import stored
-from adlens.llm.files import open_existing, open_new
+from adlens.llm.files import open_existing, open_new, task_per_file
 from adlens.sources.tables import new_work_dir
 
 #: Bytes of records after which a frame ends.
@@ -191,5 +191,5 @@ def read_archives(index: DataFrame) -> DataFrame:
     arrow = pa.schema([("page_id", kind), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                        ("record_type", pa.string()), ("refers_to", kind), ("url", pa.string()), ("payload", pa.binary())])
     name = "long" if integer else "string"
-    return index.select("path").distinct().repartition("path").mapInArrow(
+    return task_per_file(stored(index.select("path").distinct(), "archive-paths")).mapInArrow(
         read, f"page_id {name}, payload_bytes long, payload_digest string, record_type string, refers_to {name}, url string, payload binary")

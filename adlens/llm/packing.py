@@ -29,7 +29,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int,
         for batch in batches:
             source, start, length, crc, total = [], [], [], [], []
             for row in range(batch.num_rows):
-                ids = encode([batch.column(1)[row].as_py()])[0] + end
+                ids = encode(batch.column(1)[row].as_py()) + end
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at : at + 4 * window]
                     source.append(row)

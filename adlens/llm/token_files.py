@@ -47,21 +47,22 @@ def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     seen = np.bincount(ids) if len(ids) else np.zeros(1, np.int64)
     order = np.argsort(-seen, kind="stable")
     ranked = order[: np.count_nonzero(seen > 1)]  # an id that occurs once is written as it is
-    rank_of = np.full(len(seen), -1)
-    rank_of[ranked] = np.arange(len(ranked))
+    value_of, bits_of = np.arange(len(seen)), np.full(len(seen), 61, np.int8)
+    value_of[ranked] = np.arange(len(ranked))
+    bits_of[ranked] = np.frexp(value_of[ranked].astype(np.float64))[1]
 
     blocks = -(-len(ids) // BLOCK)
-    value = np.zeros((blocks, BLOCK + _PAD), np.int64)
-    raw = np.zeros(blocks * BLOCK, np.int64)
-    raw[: len(ids)] = rank_of[ids]
-    escaped = raw < 0
-    raw[escaped] = ids[escaped[: len(ids)]]
-    value[:, :BLOCK] = raw.reshape(blocks, BLOCK)
-    bits = np.zeros(value.shape, np.int8)
-    bits[:, :BLOCK] = np.where(escaped, 61, np.frexp(raw.astype(np.float64))[1]).reshape(blocks, BLOCK)
+
+    def laid_out(table: np.ndarray) -> np.ndarray:
+        """The table's entry for each id, with a block to a row."""
+        flat = np.zeros(blocks * BLOCK, table.dtype)
+        flat[: len(ids)] = table[ids]
+        return np.pad(flat.reshape(blocks, BLOCK), ((0, 0), (0, _PAD)))
+
+    value, bits = laid_out(value_of), laid_out(bits_of)
 
     # For each position, the selector that holds most ranks: the widest of the next n ranks must fit.
-    selector = np.zeros(value.shape, np.int8)
+    selector = np.zeros(bits.shape, np.int8)
     widest, span = bits, 1
     for s in range(len(PER_WORD) - 1, 0, -1):
         more = int(PER_WORD[s]) - span
@@ -80,10 +81,11 @@ def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     by_block = np.argsort(block, kind="stable")
     block, start, chosen = block[by_block], start[by_block], chosen[by_block]
     words = chosen.astype(np.uint64) << np.uint64(60)
+    at, flat = block * value.shape[1] + start, value.reshape(-1).view(np.uint64)
     for s in np.unique(chosen):
         mine = np.flatnonzero(chosen == s)
         for k in range(PER_WORD[s]):
-            words[mine] |= value[block[mine], start[mine] + k].astype(np.uint64) << np.uint64(k * WIDTH[s] if s else 0)
+            words[mine] |= flat[at[mine] + k] << np.uint64(k * WIDTH[s] if s else 0)
     return ranked.astype("<u4"), np.bincount(block, minlength=blocks).astype("<u4"), words.astype("<u8")
 
 
@@ -158,7 +160,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 2, folder:
                     path, out = open_new(folder, ".ids")
                     first = doc_id.as_py()
                 doc_ids.append(doc_id.as_py())
-                coded.append(encode([text.as_py()])[0] + end)
+                coded.append(encode(text.as_py()) + end)
                 n_docs += 1
                 held += len(coded[-1]) // 4
                 if held >= SEGMENT:

@@ -3,19 +3,30 @@
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from string import punctuation
 
 #: Unicode's white space. A token of the supported vocabularies never spans a step from a word to white space.
 _SPACE = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-#: Marks that never join a letter or digit in a token.
-_MARKS = ".,;:!?"
-
 #: Chunks that one process remembers, about 150 MB.
 MEMORY = 1_000_000
 
 
+class _Memo(dict):
+    """Remembers what ``make`` returns for each key."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.make(key)
+        return value
+
+
 class ChunkEncoder:
     """Encodes texts chunk by chunk and remembers the ids of each chunk.
 
@@ -31,50 +42,51 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-        self.model = self.tokenizer.model
-        self.drops_case, self.drops_space = (self._whole(["a"]) == self._whole([x]) for x in ("A", " a"))
+        self.tokenize = self.tokenizer.model.tokenize
+        self.drops_case, self.drops_space = (self._whole("a") == self._whole(x) for x in ("A", " a"))
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         #: How the model spells each byte.
         self.letters = {b: c for x in map(chr, range(0x800)) for b, c in zip(x.encode(), spell(x)[0][0])}
+        self.chunks = _Memo(self._learn)
+        #: By what follows a space; a line feed takes the place of the space.
+        self.spaced = _Memo(lambda rest: self._learn(rest if rest[0] == "\n" else " " + rest))
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-    def _whole(self, chunks: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def _learn(self, chunk: str) -> bytes:
+        """Encode a new chunk. Words of Latin letters come straight from the model.
 
-    def _word(self, chunk: str) -> bytes | None:
-        """The ids of a word of Latin letters, straight from the model; other chunks give None."""
+        ASCII marks after a letter or digit, and a line feed before one, are tokens
+        of their own, so the word between them is shared.
+        """
         word = chunk[1:] if chunk[0] == " " else chunk
-        if not word.isalpha() or max(word) > "\xff":
-            return None
-        word = word if self.drops_space else chunk
-        spelled = (word.lower() if self.drops_case else word).encode().decode("latin-1").translate(self.letters)
-        return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks. A mark after a letter or digit is a token of its own, so the word before it is shared."""
-        marked = [c for c in chunks if c[-1] in _MARKS and c[-2:-1].isalnum()]
-        plain = set(chunks).difference(marked)
-        plain.update(part for c in marked for part in (c[:-1], c[-1]) if part not in self.known)
-        words = {c: self._word(c) for c in plain}
-        others = [c for c, ids in words.items() if ids is None]
-        self.known.update(words)
-        self.known.update(zip(others, self._whole(others)))
-        for c in marked:
-            self.known[c] = self.known[c[:-1]] + self.known[c[-1]]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; a null text has none."""
-        out = []
-        for text in texts:
-            chunks = _CHUNK.findall(text) if text else []
-            new = [c for c in set(chunks) if c not in self.known]
-            if new:
-                if len(self.known) + len(new) > MEMORY:
-                    self.known.clear()
-                    new = list(set(chunks))
-                self._learn(new)
-            out.append(b"".join(map(self.known.__getitem__, chunks)))
-        return out
+        if word.isalpha() and (word.isascii() or max(word) <= "\xff"):
+            spelled = word.lower() if self.drops_case else word
+            if not word.isascii():
+                spelled = spelled.encode().decode("latin-1").translate(self.letters)
+            if word is not chunk and not self.drops_space:
+                spelled = self.letters[32] + spelled
+            return array("I", [token.id for token in self.tokenize(spelled)]).tobytes()
+        stem = chunk.rstrip(punctuation)
+        if stem != chunk and stem[-1:].isalnum() and stem[-1] <= "\xff":
+            after_space = stem[0] == " " and stem[1] != "\n"
+            return (self.spaced[stem[1:]] if after_space else self.chunks[stem]) + self.chunks[chunk[len(stem):]]
+        if chunk[0] == "\n" and chunk[1:2].isalnum():
+            return self.chunks["\n"] + self.chunks[chunk[1:]]
+        return self._whole(chunk)
+
+    def encode(self, text: str | None) -> bytes:
+        """Little-endian unsigned 32-bit ids of a text; a null text has none."""
+        if not text:
+            return b""
+        if len(self.chunks) + len(self.spaced) > MEMORY:
+            self.chunks.clear()
+            self.spaced.clear()
+        if " ".join(text.split()) == text.replace("\n", " "):  # words are one space or line feed apart
+            first, *others = text.replace("\n", " \n").split(" ")
+            return self.chunks[first] + b"".join(map(self.spaced.__getitem__, others))
+        return b"".join(map(self.chunks.__getitem__, _CHUNK.findall(text)))
 
 
 @lru_cache(maxsize=2)

@@ -62,14 +62,16 @@ def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     value, bits = laid_out(value_of), laid_out(bits_of)
 
     # For each position, the selector that holds most ranks: the widest of the next n ranks must fit.
-    selector = np.zeros(bits.shape, np.int8)
+    # Where a selector fits, all later ones do, because they hold fewer and wider ranks.
+    fitting = np.zeros(bits.shape, np.int8)
     widest, span = bits, 1
     for s in range(len(PER_WORD) - 1, 0, -1):
         more = int(PER_WORD[s]) - span
         if more:
             span += more
             widest = np.hstack([np.maximum(widest[:, :-more], widest[:, more:]), widest[:, -more:]])
-        selector[widest <= WIDTH[s]] = s
+        fitting += widest <= WIDTH[s]
+    selector = np.where(fitting > 0, len(PER_WORD) - fitting, 0)
 
     at, open_blocks, steps = np.zeros(blocks, np.int64), np.arange(blocks), []
     while len(open_blocks):

@@ -277,6 +277,17 @@ def test_quality_keeps_prose_and_rejects_what_only_bytes_can_spell(spark):
     assert [r.doc_id for r in good_documents(docs).collect()] == [1]
 
 
+def test_quality_rejects_labelled_junk_of_every_language(spark, sf_dir):
+    docs, labels = (spark.read.parquet(os.path.join(sf_dir, f"{t}.parquet")) for t in ("documents", "labels"))
+    rows = quality_rules(docs).where("not base_failed").join(labels, "doc_id").join(docs.select("doc_id", "lang"), "doc_id").collect()
+    kept = defaultdict(list)
+    for r in rows:
+        kept[r.quality, r.lang if r.quality == 0 else None].append(r.kept)
+    assert np.mean(kept.pop((1, None))) > 0.95
+    assert len(kept) == 4 and all(np.mean(k) < 0.5 for k in kept.values())
+    assert {r.doc_id for r in good_documents(docs).collect()} == {r.doc_id for r in quality_rules(docs).where("kept").collect()}
+
+
 def test_toxicity_learns_words_and_scores_every_window(spark):
     rng = random.Random(6)
     bad = ["grobnik", "fulzor", "mepstik"]  # invented insults

@@ -41,11 +41,14 @@ def _fingerprints(docs: DataFrame, id_col: str, text_col: str, noise_words: int,
         .withColumn("smallest", F.min("gram").over(by_start.rangeBetween(0, slack)))
         # A gram is the minimum of some window when no window that holds it has a larger minimum.
         .withColumn("largest_min", F.max("smallest").over(by_start.rangeBetween(-slack, 0)))
-        .withColumn("ahead", F.collect_list(line).over(by_start.rangeBetween(0, noise_words + guarantee_words)))
+        # What follows a gram's first line is measured from that line's end, however long the line is.
+        .withColumn("from_here", F.collect_list(line).over(by_start.rangeBetween(0, guarantee_words - 1)))
+        .withColumn("after", F.lead("from_here").over(by_start))
         .withColumn("behind", F.collect_list(line).over(by_start.rangeBetween(-guarantee_words, -1)))
     )
+    ahead = F.coalesce(F.concat(F.array(line), "after"), F.array(line))
     return grams.where("gram = largest_min").select(
-        "doc", "version", "start", "gram", F.size("gram_lines").alias("gram_size"), "ahead",
+        "doc", "version", "start", "gram", F.size("gram_lines").alias("gram_size"), ahead.alias("ahead"),
         F.reverse("behind").alias("behind"),
     )
 

@@ -123,6 +123,15 @@ def test_line_dedup_deletes_later_runs_only(spark):
     assert got[91].text is None and got[92].text == "" and got[93].text == "\n\n"
 
 
+def test_line_dedup_reaches_past_long_lines(spark):
+    rng = random.Random(10)
+    passage = "\n".join([prose(rng, 100), prose(rng, 5)])
+    rows = [(i, f"{prose(rng, 9)}\n{passage}\n{prose(rng, 9)}") for i in range(8)] + [(90, passage)]
+    got = {r.doc_id: r.text for r in drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got.pop(0) == rows[0][1] and got.pop(90) == ""
+    assert all(text.split("\n") == [rows[i][1].split("\n")[k] for k in (0, 3)] for i, text in got.items())
+
+
 def test_archives_round_trip(spark):
     rng = random.Random(3)
     big, bigger = prose(rng, 900), "é" * 600

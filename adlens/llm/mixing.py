@@ -81,7 +81,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, exact_words
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3, seed: int = 17,
-        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", row_col: str | None = None) -> DataFrame:
     """How often each document enters a mix whose sources have given weights.
 
     Returns one row per document: ``doc_id``, ``size`` (words), ``source_size``,
@@ -93,16 +93,20 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: i
     each length. Which documents of a length are taken depends on the seed and
     their ids alone, so reruns agree.
 
+    ``row_col`` names a column that the result keeps, to tell rows apart whose ids
+    are missing or repeated. It has no part in the choice.
+
     Documents without words are never taken. Documents without a source form
     a source of their own, and an empty table gives an empty result.
     """
+    kept = [row_col] if row_col else []
     sized = stored(
         docs.select(
             F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
             # A key without nulls: what follows the mark is the source itself.
             F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("key"),
             F.regexp_count(text_or_empty(text_col), F.lit(WORD)).cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), id_col, text_col).alias("draw"),
+            F.xxhash64(F.lit(seed), id_col, text_col).alias("draw"), *kept,
         ),
         "document-sizes",
     )
@@ -131,11 +135,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: i
         .groupBy("key").applyInPandas(choose, "key string, size long, n long, copies long"),
         "chosen-lengths",
     )
-    ranked = rank_within(sized.select("doc_id", "key", "size", "draw"), ["key", "size"], ["draw", "doc_id"])
+    ranked = rank_within(sized.select("doc_id", "key", "size", "draw", *kept), ["key", "size"], ["draw", "doc_id"])
     share = F.expr("copies div n") + (F.col("rank") < F.expr("copies % n")).cast("long")
     copies = F.coalesce(share, F.lit(0).cast("long"))
     return (
         ranked.join(chosen, ["key", "size"], "left").join(targets, "key")
-        .select("doc_id", "size", "source_size", "target", copies.alias("copies"))
+        .select("doc_id", "size", "source_size", "target", copies.alias("copies"), *kept)
         .withColumn("taken", F.col("copies") * F.col("size"))
     )

@@ -18,6 +18,11 @@ def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
+def _with_key(docs: DataFrame, purpose: str) -> DataFrame:
+    """The documents with a unique ``_row``, stored so that it stays the same. Ids can be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), purpose)
+
+
 def fit_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return good_documents(docs)
@@ -31,16 +36,19 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest id, if any has one."""
+    keyed = _with_key(docs, "keyed-documents")
+    by_id = keyed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("key"), "text")
+    copies = near_duplicates(by_id, id_col="key").where("doc_id._row <> component_id._row").select("doc_id._row")
+    return keyed.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them."""
-    taken = mix(docs).where("copies > 0").select("doc_id", F.col("copies").cast("int").alias("copies"))
+    keyed = _with_key(docs, "keyed-documents")
+    taken = mix(keyed, row_col="_row").where("copies > 0").select("_row", F.col("copies").cast("int").alias("copies"))
     return (
-        docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+        keyed.join(taken, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
     )
 
 

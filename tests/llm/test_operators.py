@@ -365,3 +365,16 @@ def test_pipeline_keeps_columns_until_packing(spark):
         docs = stage(spark, docs, "").cache()
         assert docs.count() > 0
     assert "sequence_id" in docs.columns
+
+
+def test_pipeline_tells_rows_apart_without_unique_ids(spark):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    a, b, c = (prose(rng, 80) for _ in range(3))
+    rows = [(None, a, "s"), (5, a, "s"), (5, a, "s"), (None, b, "s"), (None, b, "s"), (5, c, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert Counter(map(tuple, left)) == Counter([(5, a, "s"), (None, b, "s"), (5, c, "s")])
+    # The only source is due all its words, so each row enters once.
+    assert Counter(map(tuple, corpus_pipeline.mixed_sources(spark, docs, "").collect())) == Counter(rows)

@@ -165,9 +165,9 @@ def fit_beta_prior(ads: DataFrame, max_iter: int = 100, tol: float = 1e-10):
 
 
 def smoothed_ctr(events: DataFrame) -> DataFrame:
-    """Each ad's CTR shrunk toward a beta prior fitted over all ads."""
+    """Each ad's CTR shrunk toward a beta prior fitted over all ads; no rows without interactions."""
     ads = ad_counts(events).checkpoint()
-    alpha, beta = fit_beta_prior(ads)
+    alpha, beta = (1.0, 1.0) if ads.isEmpty() else fit_beta_prior(ads)
     return ads.select(
         "campaign_id",
         "ad_id",

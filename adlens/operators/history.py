@@ -1,10 +1,10 @@
 """Queries over stored per-batch metric rows (the campaign and ad history tables).
 
 A replayed micro-batch writes its rows a second time with a later stamp.
-Rows that share a non-NULL pipeline id, batch id and group are therefore one
-write: ``counted_writes`` keeps the copy with the earliest timestamp (an
-aggregate, so copies are combined before the shuffle).  Rows written before
-pipeline ids existed carry a NULL pipeline id and all count.  Stored costs
+Rows that share a pipeline id, a batch id (neither NULL) and a group are
+therefore one write: ``counted_writes`` keeps the copy with the earliest
+timestamp (an aggregate, so copies are combined before the shuffle).  Rows of
+older writers lack the pipeline id or the batch id and all count.  Stored costs
 are doubles of whole cents; they are summed as exact two-decimal amounts.
 """
 
@@ -29,15 +29,15 @@ def counted_writes(rows: DataFrame, level: str = "campaign") -> DataFrame:
     Copies with the same earliest stamp are ordered by their measures, so
     the choice is repeatable.  The choice is an aggregate, combined inside
     each task before the shuffle, so a write with very many copies never
-    lands whole in one task.  Rows without a pipeline id all count; equal
-    rows among them are kept with their multiplicity.
+    lands whole in one task.  Rows without a pipeline id or a batch id all
+    count; equal rows among them are kept with their multiplicity.
     """
     prefix = "campaign" if level == "campaign" else "ad"
     keys = ["pipeline_id", "batch_id", *group_keys(level)]
     measures = [f"{prefix}_{m}" for m in ("clicks", "impressions", "cost", "interactions", "ctr")]
     return keep_first(
         rows,
-        F.col("pipeline_id").isNotNull(),
+        F.col("pipeline_id").isNotNull() & F.col("batch_id").isNotNull(),
         keys,
         ["timestamp", *measures],
         F.struct(*rows.columns),

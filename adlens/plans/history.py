@@ -26,12 +26,12 @@ def _counted_sql(table: str, keys: str) -> str:
     prefix = "campaign" if table.startswith("campaign") else "ad"
     return f"""
 counted AS (
-  SELECT * FROM {table} WHERE pipeline_id IS NULL
+  SELECT * FROM {table} WHERE pipeline_id IS NULL OR batch_id IS NULL
   UNION ALL
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY pipeline_id, batch_id, {keys}
                                  ORDER BY {_copy_order(prefix)}) AS rn
-    FROM {table} WHERE pipeline_id IS NOT NULL) WHERE rn = 1
+    FROM {table} WHERE pipeline_id IS NOT NULL AND batch_id IS NOT NULL) WHERE rn = 1
 )"""
 
 

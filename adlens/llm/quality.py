@@ -5,7 +5,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from sys import getsizeof
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from adlens.llm.common import stored
-from adlens.llm.tokens import MEMORY
+from adlens.llm.tokens import MEMORY, kept_between_tasks
 
 PIECES_FILE = "piece_bpe_32k.model"
 MULTI_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -78,27 +78,35 @@ class Pieces:
         self.is_byte = np.array([self.model.is_byte(i) or self.model.is_unknown(i) for i in range(self.model.get_piece_size())])
         self.known: dict[str, bytes] = {}
         self.counts: dict[str, int] = {}
+        self.size, self.older = 0, (self.known, self.counts)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember words. Those that were not asked for since half of the memory was last full are forgotten."""
+        if self.size > MEMORY // 2:
+            self.older, self.known, self.counts, self.size = (self.known, self.counts), {}, {}, 0
+        known, counts = self.older
+        back = [w for w in words if w in known]
+        self.known.update((w, known[w]) for w in back)
+        self.counts.update((w, counts[w]) for w in back)
+        new = [w for w in words if w not in known]
+        for word, ids in zip(new, self.model.encode(new, num_threads=1)):
+            self.known[word] = array("H", ids).tobytes()
+            self.counts[word] = len(self.multi.encode_ordinary(" " + word))
+        self.size += sum(map(getsizeof, words)) + 250 * len(words)
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, int]:
         """The piece ids of the words, and how many tokens the multilingual vocabulary needs for them."""
         distinct = set(words)
         new = [w for w in distinct if w not in self.known]
         if new:
-            if len(self.known) + len(new) > MEMORY:
-                self.known.clear()
-                self.counts.clear()
-                new = list(distinct)
-            for word, ids in zip(new, self.model.encode(new, num_threads=1)):
-                self.known[word] = array("H", ids).tobytes()
-                self.counts[word] = len(self.multi.encode_ordinary(" " + word))
+            self._learn(new if self.size <= MEMORY // 2 else list(distinct))
         ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint16)
         return ids, sum(map(self.counts.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
 def pieces(folder: str) -> Pieces:
-    """The process's vocabularies, kept between tasks."""
-    return Pieces(folder)
+    """The process's vocabularies."""
+    return kept_between_tasks(Pieces, folder)
 
 
 def repeated_window_words(words: list[str]) -> int:

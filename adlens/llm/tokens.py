@@ -4,26 +4,55 @@ import os
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 from string import punctuation
+from sys import getsizeof
+from typing import Any
 
 #: Unicode's white space. A token of the supported vocabularies never spans a step from a word to white space.
 _SPACE = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-#: Chunks that one process remembers, about 150 MB.
-MEMORY = 1_000_000
+#: Bytes of remembered words that one process holds at most.
+MEMORY = 160 << 20
+#: What an entry takes beside its key and value.
+_ENTRY = 100
+
+_in_use: dict[tuple, Any] = {}
+
+
+def kept_between_tasks(make: Callable[[str], Any], path: str) -> Any:
+    """``make(path)``, kept by the process until it asks for another one.
+
+    Spark reuses Python processes. Only what the last task used stays, so that the
+    vocabularies of successive jobs don't add up.
+    """
+    if (make, path) not in _in_use:
+        _in_use.clear()
+        _in_use[make, path] = make(path)
+    return _in_use[make, path]
 
 
 class _Memo(dict):
-    """Remembers what ``make`` returns for each key."""
+    """Remembers what ``make`` returns for each key, within ``budget`` bytes.
+
+    When half of the budget is full, its entries step back. Those asked for again
+    return, and the others go when the next half is full.
+    """
 
-    def __init__(self, make: Callable[[str], bytes]):
+    def __init__(self, make: Callable[[str], bytes], budget: int):
         super().__init__()
-        self.make = make
+        self.make, self.half, self.size, self.older = make, budget // 2, 0, {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self[key] = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if self.size > self.half:
+            self.older = dict(self)
+            self.clear()
+            self.size = 0
+        self.size += getsizeof(key) + getsizeof(value) + _ENTRY
+        self[key] = value
         return value
 
 
@@ -41,15 +70,15 @@ class ChunkEncoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.tokenize = self.tokenizer.model.tokenize
         self.drops_case, self.drops_space = (self._whole("a") == self._whole(x) for x in ("A", " a"))
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         #: How the model spells each byte.
         self.letters = {b: c for x in map(chr, range(0x800)) for b, c in zip(x.encode(), spell(x)[0][0])}
-        self.chunks = _Memo(self._learn)
+        self.chunks = _Memo(self._learn, MEMORY // 4)
         #: By what follows a space; a line feed takes the place of the space.
-        self.spaced = _Memo(lambda rest: self._learn(rest if rest[0] == "\n" else " " + rest))
+        self.spaced = _Memo(lambda rest: self._learn(rest if rest[0] == "\n" else " " + rest), MEMORY // 4 * 3)
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
@@ -80,16 +109,14 @@ class ChunkEncoder:
         """Little-endian unsigned 32-bit ids of a text; a null text has none."""
         if not text:
             return b""
-        if len(self.chunks) + len(self.spaced) > MEMORY:
-            self.chunks.clear()
-            self.spaced.clear()
+        if any(map(text.__contains__, self.special)):  # they are ids of their own, wherever they stand
+            return self._whole(text)
         if " ".join(text.split()) == text.replace("\n", " "):  # words are one space or line feed apart
             first, *others = text.replace("\n", " \n").split(" ")
             return self.chunks[first] + b"".join(map(self.spaced.__getitem__, others))
         return b"".join(map(self.chunks.__getitem__, _CHUNK.findall(text)))
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> ChunkEncoder:
-    """The process's encoder for a tokenizer file, kept between tasks."""
-    return ChunkEncoder(path)
+    """The process's encoder for a tokenizer file."""
+    return kept_between_tasks(ChunkEncoder, path)

@@ -37,7 +37,7 @@ def texts() -> list[str | None]:
     rng = random.Random(5)
     some = [prose(rng, rng.randint(1, 400)) for _ in range(60)]
     odd = [None, "", "", " ", "\n\n", "a", "a  b", "a\tb", "A b", prose(rng, 9000), "x" * 5000, "é  ñ\n\n b\x1cc",
-           "<|endoftext|> 漢字 Привет"]
+           "<|endoftext|> 漢字 Привет", "a b<|endoftext|>c, d <|startoftext|>"]
     return some + some[:7] + [some[0]] * 20 + [some[3].replace(" ", "\n", 2)] + odd
 
 
@@ -78,7 +78,6 @@ def test_exact_duplicates_keeps_one_of_repeated_rows(odd_rows):
 
 def test_packing_loses_no_token(docs, texts):
     coder = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
-    coder.encode_special_tokens = True
     ids = {i: coder.encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
     pieces, windows = defaultdict(list), defaultdict(list)
     for r in pack(docs, vocabulary("word_bpe_49k.json")).collect():
@@ -224,7 +223,6 @@ def test_token_code_round_trip(ids):
 
 def test_token_files(docs, texts):
     coder = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    coder.encode_special_tokens = True
     start, want = 0, {}
     for i, t in enumerate(texts):
         ids = np.array([*coder.encode(t or "", add_special_tokens=False).ids, 2], "<u4")
@@ -378,3 +376,22 @@ def test_pipeline_tells_rows_apart_without_unique_ids(spark):
     assert Counter(map(tuple, left)) == Counter([(5, a, "s"), (None, b, "s"), (5, c, "s")])
     # The only source is due all its words, so each row enters once.
     assert Counter(map(tuple, corpus_pipeline.mixed_sources(spark, docs, "").collect())) == Counter(rows)
+
+
+def test_pipeline_keeps_columns_of_any_name(spark):
+    import corpus_pipeline
+
+    rng = random.Random(3)
+    own = {"doc": "x", "row": 5, "copy": 5, "copies": 6, "lines_deleted": 7, "_row": 8, "rank": 9, "size": 10}
+    names = {k: "string" if isinstance(v, str) else "int" for k, v in own.items()}
+    passage = "\n".join(prose(rng, 15) for _ in range(5))
+    texts = [passage, "\n\n" + passage + "\n \n", prose(rng, 90), prose(rng, 80), "\n\n"]
+    docs = spark.createDataFrame(
+        [(i, t, "en", "s", *own.values()) for i, t in enumerate(texts)],
+        "doc_id long, text string, lang string, source string, " + ", ".join(f"`{k}` {v}" for k, v in names.items()))
+    for stage, left in ((corpus_pipeline.without_repeated_passages, [0, 2, 3]), (corpus_pipeline.without_near_copies, [0, 2, 3]),
+                        (corpus_pipeline.mixed_sources, [0, 2, 3])):
+        docs = stage(spark, docs, "").cache()
+        rows = [r.asDict() for r in docs.collect()]
+        assert sorted(r["doc_id"] for r in rows) == left, stage
+        assert all(r["text"] == texts[r["doc_id"]] and {k: r[k] for k in own} == own for r in rows)

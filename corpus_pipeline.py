@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.common import stored
+from adlens.llm.common import WORD, stored
 from adlens.llm.jobs import vocabulary
 from adlens.llm.line_dedup import drop_repeated_runs
 from adlens.llm.mixing import mix
@@ -19,8 +19,11 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def _with_key(docs: DataFrame, purpose: str) -> DataFrame:
-    """The documents with a unique ``_row``, stored so that it stays the same. Ids can be missing or repeated."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), purpose)
+    """The documents as ``doc``, each with a unique ``row``, stored so that it stays the same.
+
+    Ids can be missing or repeated, and the documents' own columns can have any name.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), purpose)
 
 
 def fit_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,27 +32,26 @@ def fit_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those with nothing left go."""
-    cleaned = drop_repeated_runs(docs)
-    left = cleaned.where((F.col("lines_deleted") == 0) | (F.trim("text") != ""))
-    return _with_length(left).select(*docs.columns)
+    """Documents without passages that an earlier one has; those without a word left go."""
+    cleaned = drop_repeated_runs(docs).toDF(*docs.columns, "_deleted").drop("_deleted")
+    return _with_length(cleaned.where(F.col("text").rlike(WORD)))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id, if any has one."""
     keyed = _with_key(docs, "keyed-documents")
-    by_id = keyed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("key"), "text")
-    copies = near_duplicates(by_id, id_col="key").where("doc_id._row <> component_id._row").select("doc_id._row")
-    return keyed.join(copies, "_row", "left_anti").select(*docs.columns)
+    key = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row").alias("key")
+    groups = near_duplicates(keyed.select(key, "doc.text"), id_col="key")
+    copies = groups.where("doc_id.row <> component_id.row").select("doc_id.row")
+    return keyed.join(copies, "row", "left_anti").select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them."""
     keyed = _with_key(docs, "keyed-documents")
-    taken = mix(keyed, row_col="_row").where("copies > 0").select("_row", F.col("copies").cast("int").alias("copies"))
-    return (
-        keyed.join(taken, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
-    )
+    taken = mix(keyed.select("row", "doc.doc_id", "doc.text", "doc.source"), row_col="row").where("copies > 0")
+    times = F.sequence(F.lit(1), F.col("copies").cast("int"))
+    return keyed.join(taken.select("row", "copies"), "row").select("doc", F.explode(times)).select("doc.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

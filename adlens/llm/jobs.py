@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from adlens.llm import personal_data as pii
 from adlens.llm import toxicity
+from adlens.llm.collocations import collocations
 from adlens.llm.exact_dedup import exact_duplicates
 from adlens.llm.line_dedup import drop_repeated_runs
 from adlens.llm.mixing import mix
 from adlens.llm.packing import pack
 from adlens.llm.quality import quality_rules
 from adlens.llm.simhash import near_duplicates
+from adlens.llm.substring_dedup import drop_repeated_passages
 from adlens.llm.token_files import read_token_files, write_token_files
 from adlens.llm.warc import read_archives, write_archives
+from adlens.llm.whitening import whiten
 from adlens.sources.tables import read_table
 
 
@@ -82,3 +85,22 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
     net = toxicity.fit(docs, labels.where(~held_out))
     return toxicity.toxicity_scores(docs, net).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def whiten_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, a row each."""
+    rows = whiten(read_table(spark, base_dir, "embeddings"))
+    value = F.posexplode(F.arrays_zip("whitened", "explained"))
+    return rows.select("vec_id", "n", F.col("deviation").cast("long"), "identity_error", value).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error")
+
+
+def mine_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 most exclusive phrases of each language, with their counts."""
+    return collocations(_documents(spark, base_dir))
+
+
+def dedup_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of 35 words found elsewhere, and a digest of the others."""
+    return drop_repeated_passages(_documents(spark, base_dir)).select(
+        "doc_id", "n_words", "n_removed", F.col("sha256").alias("kept_sha256"))

@@ -8,6 +8,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +44,9 @@ class Chunk:
 def chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, list[list[bytes]]]]:
     """Words of the batch's texts, some texts at a time, with the row of the first one. The texts are its last column."""
     start, some, size = 0, [], 0
+    unpack = zstandard.ZstdDecompressor().decompress if batch.schema.names[-1] == "packed" else bytes
     for i, text in enumerate(batch.column(batch.num_columns - 1)):
-        some.append((text.as_py() or b"").split())  # on bytes: ASCII white space only
+        some.append(unpack(text.as_py() or b"").split())  # on bytes: ASCII white space only
         size += len(some[-1])
         if size >= CHUNK_WORDS or i == batch.num_rows - 1:
             yield start, some
@@ -99,12 +101,13 @@ def recompress(word: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.n
 
 
 def _parse(docs: DataFrame, window: int) -> DataFrame:
-    """A row per text: ``row``, ``doc_id``, ``n_words``, ``sha256`` of its words, and its symbols with their ranges.
+    """A row per text: ``row``, ``doc_id``, ``n_words``, its words' ``sha256``, the words ``packed``, and its symbols with their ranges.
 
     Only symbols that follow from at most ``window`` words of the text are listed. A
     range is written as one number, start and end in 32 bits each.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             for start, texts in chunks(batch):
                 chunk = Chunk(texts)
@@ -114,16 +117,17 @@ def _parse(docs: DataFrame, window: int) -> DataFrame:
                 inside = (name != 0) & (doc >= 0) & (high < chunk.first[np.minimum(doc + 1, len(texts))]) & (high - low <= window)
                 doc, place = doc[inside], ((low - begin) << 32 | (high - begin))[inside]
                 offsets = pa.array(np.searchsorted(doc, np.arange(len(texts) + 1)).astype(np.int32))
+                joined = [b" ".join(words) for words in texts]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).slice(start, len(texts)) for c in (0, 1)), pa.array(map(len, texts), pa.int64()),
-                     pa.array([sha256(b" ".join(words)).hexdigest() for words in texts], pa.string()),
+                     pa.array([sha256(t).hexdigest() for t in joined], pa.string()), pa.array(map(pack, joined), pa.binary()),
                      pa.ListArray.from_arrays(offsets, pa.array(name[inside].view(np.int64))),
                      pa.ListArray.from_arrays(offsets, pa.array(place.astype(np.int64)))],
-                    ["row", "doc_id", "n_words", "sha256", "names", "places"])
+                    ["row", "doc_id", "n_words", "sha256", "packed", "names", "places"])
 
     return stored(docs.mapInArrow(
         parse, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, sha256 string, "
-        "names array<long>, places array<long>"), "text-symbols")
+        "packed binary, names array<long>, places array<long>"), "text-symbols")
 
 
 def _suspects(parsed: DataFrame, window: int) -> DataFrame:
@@ -157,6 +161,13 @@ def _suspects(parsed: DataFrame, window: int) -> DataFrame:
     return stored(long_enough.mapInArrow(search, "row long, open array<int>"), "suspect-windows")
 
 
+def _copies(parsed: DataFrame, window: int) -> DataFrame:
+    """``row`` and ``first`` for each text of at least ``window`` words that others equal: whether it speaks for its group."""
+    whole = parsed.where(F.col("n_words") >= window).select("row", "sha256")
+    groups = whole.groupBy("sha256").agg(F.min("row").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return stored(whole.join(groups, "sha256").select("row", (F.col("row") == F.col("least")).alias("first")), "equal-texts")
+
+
 def _within(edges: np.ndarray) -> np.ndarray:
     """All numbers in the ranges whose starts and ends alternate in ``edges``."""
     return np.concatenate([np.arange(a, b) for a, b in edges.reshape(-1, 2)])
@@ -181,12 +192,13 @@ def _lone_windows(suspects: DataFrame, window: int) -> DataFrame:
                     undo = np.cumprod(np.full(n, pow(base, -1, 1 << 64), np.uint64))
                     total = np.r_[np.zeros(1, np.uint64), np.cumsum(name * power)]
                     hashes.append(((total[first + window] - total[first]) * undo[first]).view(np.int64))
-                rows = np.repeat(batch.column(0).slice(start, len(texts)).to_numpy(), [len(a) for a in at])
-                yield pa.RecordBatch.from_arrays([*map(pa.array, (*hashes, rows, first - begin))], ["a", "b", "row", "at"])
+                each = np.repeat(np.arange(start, start + len(texts)), [len(a) for a in at])
+                rows, copies = (batch.column(c).to_numpy()[each] for c in (0, 2))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (*hashes, rows, first - begin, copies))], ["a", "b", "row", "at", "n"])
 
-    windows = suspects.mapInArrow(digest, "a long, b long, row long, at long")
+    windows = suspects.select("row", "open", "copies", "packed").mapInArrow(digest, "a long, b long, row long, at long, n long")
     return (
-        windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("row"), F.min("at").alias("at"))
+        windows.groupBy("a", "b").agg(F.sum("n").alias("n"), F.min("row").alias("row"), F.min("at").alias("at"))
         .where("n = 1").groupBy("row").agg(F.collect_list("at").alias("lone"))
     )
 
@@ -202,22 +214,27 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc
     Every task rewrites its texts by ``recompress``. Equal passages get equal symbols
     inside, so a passage with a symbol that no other place has is unique. The few
     windows without such a symbol are compared exactly, by 128-bit hashes. Only
-    documents that have one are moved between machines.
+    documents that have one are moved between machines. Of equal documents, one speaks for all.
 
     A null text counts as empty. Rows with the same id, or none, are documents of
     their own, so a repeated row loses its passages too. An empty table gives an empty result.
     """
-    rows = stored(
+    parsed = _parse(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                    F.col(text_col).cast("string").cast("binary").alias("text")), "numbered-texts")
-    parsed = _parse(rows, window)
-    suspects = stored(_suspects(parsed, window).join(rows.select("row", "text"), "row"), "suspect-texts")
+                    F.col(text_col).cast("string").cast("binary").alias("text")), window)
+    copies = _copies(parsed, window)
+    suspects = (
+        _suspects(parsed, window).join(copies, "row", "left").where("first is null or first")
+        .select("row", "open", F.when(F.col("first"), 2).otherwise(1).cast("long").alias("copies"))
+    )
+    suspects = stored(suspects.join(parsed.select("row", "packed"), "row"), "suspect-texts")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
-            for row, open_, lone, text in zip(*map(pa.Array.to_pylist, batch.columns)):
-                words = text.split()
+            for row, open_, lone, packed in zip(*map(pa.Array.to_pylist, batch.columns)):
+                words = unpack(packed).split()
                 repeated = np.zeros(len(words) + window, np.int64)
                 repeated[_within(np.array(open_)) + window] = 1
                 repeated[np.array(lone or [], np.int64) + window] = 0
@@ -230,8 +247,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc
             types = (pa.int64(), pa.int64(), pa.binary(), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["row", "n_removed", "kept", "changed"])
 
-    removed = suspects.join(_lone_windows(suspects, window), "row", "left").select("row", "open", "lone", "text").mapInArrow(
+    removed = suspects.where("copies = 1").join(_lone_windows(suspects, window), "row", "left").select("row", "open", "lone", "packed").mapInArrow(
         remove, "row long, n_removed long, kept binary, changed string")
-    return parsed.join(removed, "row", "left").select(
-        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
+    nothing_left = copies.select("row", F.lit(None).cast("long").alias("n_removed"), F.lit(b"").alias("kept"),
+                                 F.lit(sha256().hexdigest()).alias("changed"))
+    unchanged = F.col("changed").isNull()
+    return parsed.join(removed.union(nothing_left), "row", "left").select(
+        "doc_id", "n_words", F.when(unchanged, 0).otherwise(F.coalesce("n_removed", "n_words")).alias("n_removed"),
         F.coalesce("changed", "sha256").alias("sha256"), F.col("kept").cast("string").alias("kept_text"))

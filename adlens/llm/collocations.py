@@ -83,7 +83,7 @@ def count_phrases(words: Words, lang: str, step: int, shards: int, reached: list
 
 
 def _scan(shard: DataFrame, step: int, shards: int, reached: list[np.ndarray]) -> DataFrame:
-    """Counts of the active phrases in a shard: ``lang``, ``size``, ``phrase``, ``hash`` and ``n``."""
+    """Each task's counts of the active phrases in a shard: ``lang``, ``size``, ``phrase``, ``hash`` and ``n``."""
     table = shard.sparkSession.sparkContext.broadcast(reached)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,8 +106,7 @@ def _scan(shard: DataFrame, step: int, shards: int, reached: list[np.ndarray]) -
                     held = 0
         yield from counted()
 
-    counts = shard.mapInArrow(scan, "lang string, size int, phrase string, hash long, n long")
-    counts = stored(counts.groupBy("lang", "size", "phrase", "hash").agg(F.sum("n").alias("n")), "phrase-counts")
+    counts = stored(shard.mapInArrow(scan, "lang string, size int, phrase string, hash long, n long"), "phrase-counts")
     table.destroy()
     return counts
 
@@ -116,7 +115,7 @@ def _mark(reached: list[np.ndarray], found: DataFrame, step: int) -> None:
     """Note the step for the slots of phrases that reached the threshold. They come as bitmaps, whose size is bounded."""
     slot = F.col("hash").bitwiseAND(len(reached[0]) - 1) + 1
     bits = F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
-    for size, bucket, bits in found.where("size < 3").groupBy("size", F.bitmap_bucket_number(slot)).agg(bits).collect():
+    for size, bucket, bits in found.groupBy("size", F.bitmap_bucket_number(slot)).agg(bits).collect():
         first = 32768 * (bucket - 1)
         slots = first + np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little"))
         new = slots[reached[size - 1][slots] == _NEVER]
@@ -142,16 +141,21 @@ def phrase_counts(docs: DataFrame, least: int = 10, text_col: str = "text", lang
     texts = docs.sparkSession.read.schema("lang string, text binary, shard int").parquet(folder)
     reached = [np.full(slots, _NEVER, np.uint8) for _ in range(2)]
     counts: list[DataFrame] = []
+    totals: list[DataFrame] = []
     for step in range(3 * shards):
         found = _scan(texts.where(F.col("shard") == step % shards).drop("shard"), step, shards, reached)
         counts.append(found)
-        _mark(reached, found.where(F.col("n") >= least), step)
+        # Here the hashes do, because a phrase that is taken for another is only counted needlessly.
+        _mark(reached, found.where("size < 3").groupBy("size", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least), step)
         size, rest = divmod(step + 1, shards)
-        if not rest and size < 3:  # all phrases of this size have seen each shard
-            whole = reduce(DataFrame.union, counts).where(F.col("size") == size).groupBy("lang", "size", "phrase", "hash").agg(F.sum("n").alias("n"))
-            _mark(reached, whole.where(F.col("n") >= least), step)
-    total = reduce(DataFrame.union, counts).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-    return total.where((F.col("size") == 1) | (F.col("n") >= least))
+        if not rest:  # all phrases of this size have seen each shard, from step size - 1 at the earliest
+            seen = reduce(DataFrame.union, counts[size - 1 :]).where(F.col("size") == size)
+            total = seen.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.min("hash").alias("hash"))
+            total = stored(total.where((F.col("n") >= least) | F.lit(size == 1)).withColumn("size", F.lit(size)), "phrase-totals")
+            totals.append(total.select("lang", "size", "phrase", "n"))
+            if size < 3:
+                _mark(reached, total.where(F.col("n") >= least), step)
+    return reduce(DataFrame.union, totals)
 
 
 def _big(name: str) -> Column:
@@ -175,7 +179,6 @@ def collocations(docs: DataFrame, least: int = 10, first: int = 2000, text_col:
     Repeated rows count each, and an empty table gives an empty result.
     """
     counts = phrase_counts(docs, least, text_col, lang_col, shards, slots)
-    counts = stored(counts, "phrase-totals")
     n = counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     common = counts.where(F.col("n") >= least)
     part = common.select("lang", "phrase", "n")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 TOPIC_RECORDS = "ad_event_records"
 EVENT_CSV = "ad_event_csv"
 AD_CATALOG = "ad_catalog"
+CAMPAIGN_BUDGETS = "campaign_budgets"
+JOURNEY_EVENTS = "ad_journey_events"
 CAMPAIGN_HISTORY = "campaign_metric_rows"
 AD_HISTORY = "ad_metric_rows"
 

@@ -16,6 +16,7 @@ TABLES = (
     "ad_event_csv",
     "campaign_metric_rows",
     "ad_metric_rows",
+    "ad_journey_events",
 )
 
 

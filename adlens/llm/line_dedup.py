@@ -1,6 +1,6 @@
 """Repeated runs of lines across documents, found by winnowing and deleted."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.common import SPACE_RUN, WORD, stored, text_or_empty
@@ -9,6 +9,8 @@ from adlens.llm.common import SPACE_RUN, WORD, stored, text_or_empty
 NOISE_WORDS = 30
 #: Every repeated run of at least this many words is found.
 GUARANTEE_WORDS = 50
+#: 64-bit words of the filter of changed texts: at most 2 million rows of two longs are broadcast.
+FILTER_WORDS = 1 << 21
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -63,32 +65,28 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``noise_words`` words. Among the grams that start within ``guarantee_words -
     noise_words`` words of each other, the one with the smallest hash is a
     fingerprint. So two copies of a run of ``guarantee_words`` words always share
-    a fingerprint. Each one is matched with its earliest occurrence in the
-    corpus, by document id and then position. The match is extended line by line
-    in both directions, past the point where the next fingerprint must lie. An
-    occurrence has one match at most, so copies never form pairs.
+    a fingerprint. Each one is extended line by line in both directions, past the
+    point where the next fingerprint must lie. Every such run is compared with the
+    first one of the same lines, by document id and then position. Different
+    copies can therefore hold different parts of a run, and they never form pairs.
     """
     prints = stored(_fingerprints(docs, id_col, text_col, noise_words, guarantee_words), "line-fingerprints")
-    first = F.min(F.struct("doc", "version", "start", "ahead", "behind"))
-    earliest = stored(
-        prints.groupBy("gram").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
-        "line-fingerprint-origins",
+    repeated = prints.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    # A line ahead or behind repeats when all lines from the gram up to it do.
+    reached = F.expr(
+        "concat(transform(ahead, (x, i) -> struct(xxhash64(0, slice(ahead.h, 1, greatest(i + 1, gram_size))) as run, x.pos as pos)),"
+        " transform(behind, (x, i) -> struct(xxhash64(1, slice(behind.h, 1, i + 1)) as run, x.pos as pos)))"
     )
-
-    def same(side: str):
-        """How many lines on one side agree with the earliest occurrence before the first that differs."""
-        differs = f"array_position(zip_with({side}.h, first.{side}.h, (a, b) -> a <=> b), false)"
-        return F.expr(f"cast(if({differs} = 0, size({side}), {differs} - 1) as int)")
-
-    matches = (
-        prints.join(earliest, "gram")
-        .where("not (doc <=> first.doc and version = first.version and start = first.start)")
-        .withColumn("n_ahead", same("ahead")).withColumn("n_behind", same("behind"))
-        .where("n_ahead >= gram_size")
-        .select("doc", "version", F.explode(F.expr(
-            "concat(slice(ahead.pos, 1, n_ahead), slice(behind.pos, 1, n_behind))")).alias("pos"))
+    runs = stored(
+        prints.join(repeated, "gram").select("gram", F.struct("doc", "version", "start").alias("place"), F.explode(reached).alias("to"))
+        .select("gram", "place", "to.run", "to.pos"),
+        "line-runs",
+    )
+    first = runs.groupBy("gram", "run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
+    return (
+        runs.join(first.drop("last"), ["gram", "run"]).where("place <> first")
+        .groupBy("place.doc", "place.version").agg(F.collect_set("pos").alias("positions"))
     )
-    return matches.groupBy("doc", "version").agg(F.collect_set("pos").alias("positions"))
 
 
 def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -102,23 +100,39 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     run, which can leave an empty text. Runs below ``noise_words`` words always
     stay, and those of ``guarantee_words`` or more always go.
 
-    A null text stays null. Documents without an id come before all others. Rows
-    that repeat id and text count as one document and get the same result.
+    A null text stays null, and an empty table gives an empty one. Documents
+    without an id come before all others. Rows that repeat id and text count as
+    one document and get the same result.
+
+    Only texts that lose lines are shuffled, and a few others that a small filter
+    of text hashes takes for them.
     """
-    found = repeated_lines(docs, id_col, text_col, noise_words, guarantee_words).select(
-        F.col("doc").alias("_run_doc"), F.col("version").alias("_run_version"), F.col("positions").alias("_run_lines"))
-    joined = docs.join(
-        found,
-        (F.xxhash64(text_or_empty(text_col)) == F.col("_run_version")) & F.col(id_col).eqNullSafe(F.col("_run_doc")),
-        "left",
+    found = stored(
+        repeated_lines(docs, id_col, text_col, noise_words, guarantee_words).select(
+            F.col("doc").alias("_run_doc"), F.col("version").alias("_run_version"), F.col("positions").alias("_run_lines")),
+        "repeated-lines",
     )
+    version = F.xxhash64(text_or_empty(text_col))
+    words = min(FILTER_WORDS, 1 << max(10, (found.count() // 4).bit_length()))
+
+    def at(h: Column) -> Column:
+        return F.pmod(F.shiftright(h, 6), F.lit(words))
+
+    bit = F.expr("shiftleft(1L, cast(_run_version & 63 as int))")
+    marks = found.groupBy(at(F.col("_run_version")).alias("_run_word")).agg(F.bit_or(bit).alias("_run_bits"))
+    marked = docs.join(F.broadcast(marks), at(version) == F.col("_run_word"), "left")
+    changes = F.coalesce(F.getbit("_run_bits", F.pmod(version, F.lit(64)).cast("int")) == 1, F.lit(False))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    joined = marked.where(changes).select(*columns).join(
+        found, (version == F.col("_run_version")) & F.col(id_col).eqNullSafe(F.col("_run_doc")), "left")
     # The inner array holds the split text, so that it is split once and not once per line.
     rest = F.expr(
         f"transform(array(split(`{text_col}`, '\\n')), lines -> array_join(transform("
         "array_except(sequence(0, size(lines) - 1), _run_lines), i -> lines[i]), '\\n'))[0]"
     )
-    return joined.select(
+    cleaned = joined.select(
         *[F.when(F.col("_run_lines").isNull(), F.col(c)).otherwise(rest).alias(c) if c == text_col else F.col(f"`{c}`")
           for c in docs.columns],
         F.coalesce(F.size("_run_lines"), F.lit(0)).alias("lines_deleted"),
     )
+    return marked.where(~changes).select(*columns, F.lit(0).alias("lines_deleted")).union(cleaned)

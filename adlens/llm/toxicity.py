@@ -74,6 +74,12 @@ class Network:
         n = np.diff(np.r_[starts, len(rows)])
         return np.add.reduceat(self.p["char"][rows], starts, axis=0) / n[:, None].astype(np.float32)
 
+    def character_gradient(self, grams: np.ndarray, starts: np.ndarray, d: np.ndarray) -> np.ndarray:
+        """Gradient of the character table, from that of the mean embeddings ``d`` of words with these ``grams``."""
+        n = np.diff(np.r_[starts, len(grams)])
+        share = np.repeat(d / n[:, None], n, axis=0)
+        return np.stack([np.bincount(grams, column, GRAM_ROWS) for column in share.T], axis=1).astype(d.dtype)
+
     def inputs(self, words: list[str]) -> np.ndarray:
         """Each word's own embedding beside that of its characters."""
         return np.hstack([self.p["word"][[self.row.get(w, 0) for w in words]], self.characters(words)])
@@ -158,8 +164,9 @@ def train(texts: list[str | None], toxic: np.ndarray, epochs: int = 6, batch: in
     """Fit the network to whole texts and their labels.
 
     A text is as toxic as its worst window, so each epoch learns from the window
-    that scores highest. The first embedding of a word or trigram starts at its
-    log-odds in toxic texts, shrunk towards 0 where it is rare.
+    that scores highest. The first value in the embedding of a word or byte
+    sequence starts at its log-odds in toxic texts, shrunk towards 0 where it is
+    rare. Both tables are then trained with the other weights.
     """
     net, rng = Network(seed), np.random.default_rng(seed)
     number: dict[str, int] = {}
@@ -188,15 +195,14 @@ def train(texts: list[str | None], toxic: np.ndarray, epochs: int = 6, batch: in
         of_word = np.split(grams, starts[1:])
         net.p["char"][:, 0] = log_odds(
             [np.unique(np.concatenate([of_word[i - 1] for i in ids])) if len(ids) else ids for ids in distinct], GRAM_ROWS)[0]
-    chars = np.vstack([np.zeros((1, EMBEDDING), np.float32), net.characters(words)])
 
     views = [windows(ids) for ids in coded]
     owner = np.repeat(np.arange(len(views)), [len(v) for v in views])
     flat = np.concatenate(views) if views else np.zeros((0, WINDOW), np.int64)
-    moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.p.items() if k != "char"}
+    moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.p.items()}
     step = 0
     for _ in range(epochs):
-        table = np.hstack([net.p["word"][rows], chars])
+        table = np.hstack([net.p["word"][rows], np.vstack([np.zeros((1, EMBEDDING), np.float32), net.characters(words)])])
         score = score_windows(net, net.projected(table), flat)
         best = np.lexsort((-score, owner))[np.searchsorted(owner, np.arange(len(views)))]
         for at in np.array_split(rng.permutation(len(views)), max(1, len(views) // batch)):
@@ -204,13 +210,22 @@ def train(texts: list[str | None], toxic: np.ndarray, epochs: int = 6, batch: in
             if not chosen.size:
                 continue
             there = (chosen > 0).astype(np.float32)[:, :, None]
-            inputs = np.concatenate([net.p["word"][rows[chosen]], chars[chosen]], axis=2)
+            held, place = np.unique(chosen, return_inverse=True)
+            held = held[held > 0]
+            place = place.reshape(chosen.shape) - (chosen.min() == 0)  # -1 where no word is, for the last row
+            chars = np.vstack([net.characters([words[i - 1] for i in held]), np.zeros((1, EMBEDDING), np.float32)])
+            inputs = np.concatenate([net.p["word"][rows[chosen]], chars[place]], axis=2)
             g, d_inputs = net.gradients(inputs, there, toxic[at])
+            d_chars = np.zeros_like(chars)
+            np.add.at(d_chars, place, d_inputs[:, :, EMBEDDING:] * there)
+            if len(held):
+                g["char"] = net.character_gradient(*_grams([words[i - 1] for i in held]), d_chars[:-1])
             g["word"] = np.zeros_like(net.p["word"])
             np.add.at(g["word"], rows[chosen], d_inputs[:, :, :EMBEDDING] * there)
             g["word"][0] = 0
             step += 1
-            for k, (m, v) in moments.items():  # Adam
+            for k in g:  # Adam
+                m, v = moments[k]
                 m += 0.1 * (g[k] - m)
                 v += 0.001 * (g[k] ** 2 - v)
                 net.p[k] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-7)

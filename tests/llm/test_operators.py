@@ -11,12 +11,12 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from adlens.llm import exact_dedup, toxicity
 from adlens.llm import personal_data as pii
-from adlens.llm import toxicity
 from adlens.llm.exact_dedup import exact_duplicates
 from adlens.llm.files import open_existing
 from adlens.llm.jobs import vocabulary
-from adlens.llm.line_dedup import drop_repeated_runs
+from adlens.llm.line_dedup import drop_repeated_runs, repeated_lines
 from adlens.llm.mixing import fit_budget, mix
 from adlens.llm.packing import pack, plan_windows
 from adlens.llm.quality import good_documents, quality_rules, repeated_window_words
@@ -71,6 +71,12 @@ def test_exact_duplicates(docs, texts):
         assert {r.doc_id: tuple(r)[1:] for r in got} == want and len(got) == len(texts)
 
 
+def test_exact_duplicates_with_a_filter_too_large_to_broadcast(docs, monkeypatch):
+    want = sorted(exact_duplicates(docs).collect())
+    monkeypatch.setattr(exact_dedup, "BROADCAST_WORDS", 0)
+    assert sorted(exact_duplicates(docs).collect()) == want
+
+
 def test_exact_duplicates_keeps_one_of_repeated_rows(odd_rows):
     kept = [r for r in exact_duplicates(odd_rows).collect() if r.kept]
     assert sorted((r.doc_id or 0, r.group_size) for r in kept) == [(0, 2), (7, 4)]
@@ -131,6 +137,38 @@ def test_line_dedup_reaches_past_long_lines(spark):
     assert all(text.split("\n") == [rows[i][1].split("\n")[k] for k in (0, 3)] for i, text in got.items())
 
 
+def test_line_dedup_matches_brute_force(spark):
+    """Earlier documents hold other parts of a run, so no single copy covers it."""
+    rng = random.Random(12)
+    lines = [prose(rng, rng.choice((3, 9, 14, 33))) for _ in range(40)]
+    rows = []
+    for i in range(120):
+        text = []
+        for _ in range(3):
+            at = rng.randrange(40)
+            text += [prose(rng, 8), *lines[at : at + rng.randint(1, 14)]]
+        rows.append((i, text))
+    words = {line: len(line.split()) for _, text in rows for line in text}
+
+    def repeats(least):
+        """Lines inside a run of at least so many words that starts anywhere earlier."""
+        seen, out = set(), set()
+        for i, text in rows:
+            for a in range(len(text)):
+                runs = [(b, tuple(text[a:b])) for b in range(a + 1, len(text) + 1)]
+                out.update((i, k) for b, run in runs if run in seen and sum(words[x] for x in run) >= least for k in range(a, b))
+                seen.update(run for _, run in runs)
+        return out
+
+    docs = spark.createDataFrame([(i, "\n".join(text)) for i, text in rows], "doc_id long, text string")
+    gone = {(r.doc, k) for r in repeated_lines(docs).collect() for k in r.positions}
+    assert repeats(50) <= gone <= repeats(30) and len(repeats(50)) > 500
+    cleaned = {r.doc_id: r for r in drop_repeated_runs(docs).collect()}
+    for i, text in rows:
+        kept = [line for k, line in enumerate(text) if (i, k) not in gone]
+        assert (cleaned[i].text, cleaned[i].lines_deleted) == ("\n".join(kept), len(text) - len(kept))
+
+
 def test_archives_round_trip(spark):
     rng = random.Random(3)
     big, bigger = prose(rng, 900), "é" * 600
@@ -337,6 +375,19 @@ def test_network_gradients():
         net.p[name][at] = old
 
 
+def test_character_gradient():
+    net, rng = toxicity.Network(), np.random.default_rng(1)
+    net.p["char"] = net.p["char"].astype(float)
+    words, d = ["abc", "abcd", "é", "abc"], rng.standard_normal((4, toxicity.EMBEDDING))
+    grams, starts = toxicity._grams(words)
+    gradient = net.character_gradient(grams, starts, d)
+    assert set(np.flatnonzero(gradient.any(axis=1))) == set(grams)
+    for row in set(grams):
+        before = (net.characters(words) * d).sum()
+        net.p["char"][row, 2] += 1e-3
+        assert ((net.characters(words) * d).sum() - before) / 1e-3 == pytest.approx(gradient[row, 2], abs=1e-6)
+
+
 def all_operators(docs):
     coder = vocabulary("word_bpe_49k.json")
     yield from (exact_duplicates(docs), drop_repeated_runs(docs), near_duplicates(docs), pack(docs, coder), mix(docs))

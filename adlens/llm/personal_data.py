@@ -1,6 +1,7 @@
 """Personal data in texts: fixed patterns, and a skip-chain random field that labels their variants alike."""
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"\+?\(?[0-9](?:[ ().-]{0,3}[0-9])++")
 _NOT_DIGIT = re.compile("[^0-9]+")
+_MENTION = re.compile(r"[A-Za-z0-9._%+-]++")
+_WORD_BEFORE = re.compile(r"([^\W\d_]++)[\W_]*+$")
 
 
 def _luhn(digits: str) -> bool:
@@ -26,6 +29,12 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def _parts_fit(address: str) -> bool:
+    """Whether each part is at most 255. Parts can have any number of leading zeros."""
+    parts = [p.lstrip("0") for p in address.split(".")]
+    return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """E-mail and IP addresses, card and phone numbers, by kind and then start."""
     out, done, at = [], 0, text.find("@")
@@ -37,7 +46,7 @@ def pattern_spans(text: str) -> list[Span]:
             done = domain.end()
             out.append((0, start, done))
         at = text.find("@", max(at + 1, done))
-    out += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    out += [(1, *m.span()) for m in _IP.finditer(text) if _parts_fit(m[0])]
     for m in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", m[0])
         if 13 <= len(digits) <= 19 and _luhn(digits):
@@ -50,9 +59,8 @@ def pattern_spans(text: str) -> list[Span]:
 def _candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
     """Other long numbers, and further mentions of the names in e-mail addresses."""
     found = [m.span() for m in _NUMBER.finditer(text) if len(_NOT_DIGIT.sub("", m[0])) >= 7]
-    names = {text[a:b].partition("@")[0] for kind, a, b in known if kind == 0}
-    if names := {n for n in names if len(n) >= 5}:
-        mentions = ((m.start(), m[0].rstrip(".")) for m in re.finditer(r"[A-Za-z0-9._%+-]++", text))
+    if names := {text[a:b].partition("@")[0] for kind, a, b in known if kind == 0}:
+        mentions = ((m.start(), m[0].rstrip(".")) for m in _MENTION.finditer(text))
         found += [(a, a + len(name)) for a, name in mentions if name in names]
     taken = sorted((a, b) for _, a, b in known)
     begins = [a for a, _ in taken]
@@ -67,79 +75,103 @@ def _candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
 
 #: Labels of a token are 0 for none, and then the kinds.
 LABELS = 1 + len(KINDS)
-FEATURES = 8
+SHAPES = 11
+#: Features that the word before a token can set, by its hash.
+CONTEXTS = 64
+
+
+def _shape(text: str, a: int, b: int) -> tuple:
+    """What a token looks like. A match has nothing here that a variant of it must lack, such as a prefix."""
+    token = text[a:b].partition("@")[0]
+    digits = _NOT_DIGIT.sub("", token)
+    letters, dots = any(map(str.isalpha, token)), token.count(".") == 3
+    inside = text[a - 1 : a].isalnum() or text[b : b + 1].isalnum()
+    broken = not letters and (not _parts_fit(token) if dots and token.replace(".", "").isdigit() else len(digits) >= 13 and not _luhn(digits))
+    return (1, not letters and 9 <= len(digits) < 13, not letters and len(digits) >= 13,
+            "(" in token, "-" in token, dots, letters, letters and not token.isalpha(), token.isdigit(), inside, broken)
 
 
 class Graph:
-    """Tokens of one text, each linked to the next and to the next one that is equal or similar."""
+    """Tokens of one text, each linked to the next and to the next one that is equal or similar.
+
+    The tokens are the pattern matches, the numbers and names that could be
+    variants of one, and the ordinary word before each of these. Such a word is a
+    feature of the token behind it, so the two need no link.
+    """
 
     def __init__(self, text: str):
         self.known = pattern_spans(text)
-        free = _candidates(text, self.known) if self.known else []
-        tokens = sorted([(a, b, kind + 1) for kind, a, b in self.known] + [(a, b, 0) for a, b in free])
+        free = _candidates(text, self.known)
+        tokens, done = [], 0
+        for a, b, kind in sorted([(a, b, kind + 1) for kind, a, b in self.known] + [(a, b, -1) for a, b in free]):
+            if word := _WORD_BEFORE.search(text, max(done, a - 40), a):
+                tokens.append((*word.span(1), 0))
+            tokens.append((a, b, kind))
+            done = max(done, b)
         self.spans = [(a, b) for a, b, _ in tokens]
-        self.label = np.array([k for _, _, k in tokens], np.int64)
-        self.free = len(free)
-        self.features = np.zeros((len(tokens), FEATURES))
+        self.label = np.array([k for _, _, k in tokens], np.int64)  # -1 where the field decides
+        self.features = np.zeros((len(tokens), SHAPES + CONTEXTS))
         self.skips: list[tuple[int, int]] = []
         last: dict[str, int] = {}
-        keys = []
+        before = ""
         for i, (a, b) in enumerate(self.spans):
+            shape = _shape(text, a, b)
+            self.features[i, :SHAPES] = shape
+            self.features[i, SHAPES + zlib.crc32(before.lower().encode()) % CONTEXTS] = 1
             token = text[a:b]
-            digits = _NOT_DIGIT.sub("", token)
-            # Only the shape counts here. What makes a pattern valid is left for the links to carry.
-            self.features[i] = (1, len(digits) < 9, 9 <= len(digits) < 13, len(digits) >= 13, "(" in token, "-" in token,
-                                token.count(".") == 3, any(map(str.isalpha, token)))
-            key = token.partition("@")[0] if self.features[i, 7] else digits[-7:]
+            before = token if self.label[i] == 0 else ""
+            key = token.partition("@")[0] if shape[6] else _NOT_DIGIT.sub("", token)[-7:]
             if key in last:
                 self.skips.append((last[key], i))
             last[key] = i
-            keys.append(key)
-        matched = {k for k, label in zip(keys, self.label) if label}
-        self.backed = np.array([k in matched for k in keys], bool)  # resembles a match, or is one
-        self.chain = [(i, i + 1) for i in range(len(tokens) - 1) if self.spans[i + 1][0] - self.spans[i][1] <= 40]
+        others = np.flatnonzero(self.label).tolist()
+        self.chain = [(i, j) for i, j in zip(others, others[1:]) if self.spans[j][0] - self.spans[i][1] <= 40]
 
 
 class Field:
-    """Potentials of the random field: of a token's shape, of neighbours and of similar tokens."""
+    """Potentials of the random field: of a token's shape and context, of neighbours and of similar tokens.
+
+    Before training, similar tokens are expected to share their label. Where
+    texts say nothing else, this stays so.
+    """
 
     def __init__(self):
-        self.shape, self.chain, self.skip = np.zeros((FEATURES, LABELS)), np.zeros((LABELS, LABELS)), np.zeros((LABELS, LABELS))
+        self.own, self.chain, self.skip = np.zeros((SHAPES + CONTEXTS, LABELS)), np.zeros((LABELS, LABELS)), 2 * np.eye(LABELS)
 
-    def fit(self, graphs: list[Graph], steps: int = 300, rate: float = 0.5, decay: float = 1e-3) -> "Field":
-        """Pseudo-likelihood: predict each token's label from its shape and its neighbours' labels.
+    def fit(self, graphs: list[Graph], steps: int = 500, rate: float = 0.5, decay: float = 1e-3) -> "Field":
+        """Pseudo-likelihood: predict each token's label from its features and its neighbours' labels.
 
-        Tokens that the patterns missed and that resemble a match are left out,
-        because their true label is what the field is asked for.
+        A number or name that no pattern matches counts as none. Those linked to
+        a match are left out, because their true label is what the field is asked for.
         """
         rows, truth = [], []
         for g in graphs:
-            near = np.zeros((len(g.label), 2, LABELS))
+            label = np.maximum(g.label, 0)
+            near = np.zeros((len(label), 2, LABELS))
             for kind, edges in enumerate((g.chain, g.skips)):
                 for a, b in edges:
-                    near[a, kind, g.label[b]] += 1
-                    near[b, kind, g.label[a]] += 1
-            sure = (g.label > 0) | (near[:, 1, 1:].sum(axis=1) == 0)
-            sure_near = near[sure]
-            rows.append(np.hstack([g.features[sure], sure_near.reshape(len(sure_near), -1)]))
-            truth.append(g.label[sure])
-        x = np.vstack(rows) if rows else np.zeros((0, FEATURES + 2 * LABELS))
-        y = np.eye(LABELS)[np.concatenate(truth)] if truth else np.zeros((0, LABELS))
-        w = np.zeros((x.shape[1], LABELS))
+                    near[a, kind, label[b]] += 1
+                    near[b, kind, label[a]] += 1
+            sure = (g.label >= 0) | (near[:, 1, 1:].sum(axis=1) == 0)
+            rows.append(np.hstack([g.features, near.reshape(len(near), -1)])[sure])
+            truth.append(label[sure])
+        prior = np.vstack([self.own, self.chain, self.skip])
+        x = np.vstack([np.zeros((0, len(prior))), *rows])
+        y = np.eye(LABELS)[np.concatenate([np.zeros(0, np.int64), *truth])]
+        scale = np.maximum(1, x.sum(axis=1, keepdims=True) / 4)  # a token with very many neighbours takes smaller steps
+        w = prior.copy()
         for _ in range(steps if len(x) else 0):
-            p = np.exp(x @ w)
-            w += rate * (x.T @ (y - p / p.sum(axis=1, keepdims=True)) / len(x) - decay * w)
-        self.shape = w[:FEATURES]
-        chain, skip = w[FEATURES : FEATURES + LABELS], w[FEATURES + LABELS :]
+            score = x @ w
+            p = np.exp(score - score.max(axis=1, keepdims=True))
+            w += rate * (x.T @ ((y - p / p.sum(axis=1, keepdims=True)) / scale) / len(x) - decay * (w - prior))
+        self.own, chain, skip = np.split(w, [len(self.own), len(self.own) + LABELS])
         self.chain, self.skip = (chain + chain.T) / 2, (skip + skip.T) / 2
-        # A similar token is never evidence against a label that both could have.
-        self.skip += np.eye(LABELS) * max(0.0, 2.0 - float(np.diag(self.skip)[1:].min()))
         return self
 
     def beliefs(self, g: Graph, rounds: int = 20) -> np.ndarray:
-        """Each token's label probabilities after loopy message passing; matches keep their label."""
-        own = g.features @ self.shape
-        fixed = g.label > 0
+        """Each token's label probabilities after loopy message passing; matches and ordinary words keep their label."""
+        own = g.features @ self.own
+        fixed = g.label >= 0
         own[fixed] = -50 * (1 - np.eye(LABELS)[g.label[fixed]])
         pairs = np.array(g.chain + g.skips, np.int64).reshape(-1, 2)
         a, b = np.r_[pairs[:, 0], pairs[:, 1]], np.r_[pairs[:, 1], pairs[:, 0]]
@@ -165,10 +197,10 @@ class Field:
 def find_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
     """The spans that match a pattern, and those with what the field adds; both by kind and start."""
     g = Graph(text)
-    if not g.free or g.backed.sum() == len(g.known):
+    if (g.label >= 0).all():
         return g.known, g.known
     label = field.beliefs(g).argmax(axis=1)
-    added = [(int(k) - 1, *g.spans[i]) for i, k in enumerate(label) if k and not g.label[i] and g.backed[i]]
+    added = [(int(k) - 1, *g.spans[i]) for i, k in enumerate(label) if k and g.label[i] < 0]
     return g.known, sorted(g.known + added)
 
 
@@ -176,16 +208,18 @@ def written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in spans)
 
 
-#: Texts that the field is trained on at most.
+#: Texts that the field is trained on, about.
 TRAINING_ROWS = 2_000
 
 
 def fit(docs: DataFrame, rows: int = TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text") -> Field:
-    """Train the field on at most ``rows`` texts with numbers or addresses, chosen by a hash of their id."""
-    sample = (
-        docs.where(F.col(text_col).rlike("[0-9]{3}|@")).select(F.xxhash64(id_col, text_col).alias("draw"), F.col(text_col).alias("text"))
-        .orderBy("draw").limit(rows).collect()
-    )
+    """Train the field on about ``rows`` texts with numbers or addresses, chosen by a hash of id and text.
+
+    At most twice as many texts reach the driver, also where one row is repeated very often.
+    """
+    likely = docs.select(id_col, F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike("[0-9]{3}|@"))
+    every = max(1, likely.count() // rows)
+    sample = likely.where(F.pmod(F.xxhash64(id_col, "text"), F.lit(every)) == 0).select("text").limit(2 * rows).collect()
     return Field().fit([g for g in (Graph(r["text"]) for r in sample) if len(g.label)])
 
 
@@ -199,7 +233,12 @@ def personal_data(docs: DataFrame, field: Field, id_col: str = "doc_id", text_co
     The field links equal and similar tokens of a text, however far apart, such as
     a phone number that is repeated without its prefix or the name of an e-mail
     address. Message passing then gives them consistent labels. A match always
-    keeps its label, and only tokens that resemble a match are added. A null text has no spans. One pass without a shuffle.
+    keeps its label. Other long numbers are judged in every text, by their shape,
+    the word before them and their links.
+
+    Each row has its result, also rows that are repeated or have no id. A null or
+    empty text has no spans, and an empty table gives an empty result. One pass
+    without a shuffle.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
 

@@ -228,7 +228,7 @@ def train(texts: list[str | None], toxic: np.ndarray, epochs: int = 6, batch: in
                 m, v = moments[k]
                 m += 0.1 * (g[k] - m)
                 v += 0.001 * (g[k] ** 2 - v)
-                net.p[k] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-7)
+                net.p[k] -= (rate / 10 if k == "char" else rate) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-7)
     return net
 
 

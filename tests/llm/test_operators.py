@@ -15,7 +15,7 @@ from adlens.llm import exact_dedup, toxicity
 from adlens.llm import personal_data as pii
 from adlens.llm.exact_dedup import exact_duplicates
 from adlens.llm.files import open_existing
-from adlens.llm.jobs import vocabulary
+from adlens.llm.jobs import find_personal_data, vocabulary
 from adlens.llm.line_dedup import drop_repeated_runs, repeated_lines
 from adlens.llm.mixing import fit_budget, mix
 from adlens.llm.packing import pack, plan_windows
@@ -189,22 +189,46 @@ def test_archives_round_trip(spark):
     assert read_archives(write_archives(pages.limit(0))).count() == 0
 
 
-def test_patterns_equal_plain_regular_expressions():
-    plain = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+PLAIN_PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                  r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+
 
-    def luhn(digits):
-        return sum(x if i % 2 == 0 else sum(divmod(2 * x, 10)) for i, x in enumerate(reversed(digits))) % 10 == 0
+def plain_matches(text):
+    """Personal data by plain regular expressions: kind, start and end."""
 
     def valid(kind, token):
         digits = [int(c) for c in token if c.isdigit()]
-        return (True, kind == 1 and all(int(p) <= 255 for p in token.split(".")), 13 <= len(digits) <= 19 and luhn(digits),
+        luhn = sum(x if i % 2 == 0 else sum(divmod(2 * x, 10)) for i, x in enumerate(reversed(digits))) % 10 == 0
+        return (True, kind == 1 and all(int(p) <= 255 for p in token.split(".")), 13 <= len(digits) <= 19 and luhn,
                 9 <= len(digits) <= 15)[kind]
 
+    return [(k, *m.span()) for k, p in enumerate(PLAIN_PATTERNS) for m in re.finditer(p, text) if valid(k, m[0])]
+
+
+def noisy_text(rng):
+    return "".join(rng.choice(["@", ".", "-", "+", "1", "4", "25", "0", " ", "(", "a", "b_", "%", "x.y", "é"]) for _ in range(rng.randint(1, 40)))
+
+
+def test_patterns_equal_plain_regular_expressions():
     rng = random.Random(1)
     for _ in range(4000):
-        text = "".join(rng.choice(["@", ".", "-", "+", "1", "4", "25", "0", " ", "(", "a", "b_", "%", "x.y"]) for _ in range(rng.randint(1, 40)))
-        assert pii.pattern_spans(text) == [(k, *m.span()) for k, p in enumerate(plain) for m in re.finditer(p, text) if valid(k, m[0])]
+        text = noisy_text(rng)
+        assert pii.pattern_spans(text) == plain_matches(text)
+
+
+def test_personal_data_counts_and_digest(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [(i, " ".join(noisy_text(rng) for _ in range(rng.randint(0, 9)))) for i in range(600)]
+    rows += [(600, None), (601, ""), (602, "0" * 6000 + ".1.1.1"), (603, "+1 (555) 010-0199 " * 400), (603, "4111 1111 1111 1111")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    want = []
+    for i, text in rows:
+        found = [(1, 0, 6006)] if i == 602 else plain_matches(text or "")  # int() takes no 6,000 digits
+        named = ",".join(f"{pii.KINDS[k]}:{a}:{b}" for k, a, b in found)
+        want.append((i, *(sum(k == kind for k, _, _ in found) for kind in range(4)), hashlib.sha256(named.encode()).hexdigest()))
+    got = find_personal_data(spark, str(tmp_path)).collect()
+    assert sorted(r[:6] for r in got) == sorted(want)
+    assert all(r.n_phone == 0 or "phone:" in r.spans for r in got)
 
 
 def test_field_labels_variants_alike(spark):
@@ -223,6 +247,16 @@ def test_field_labels_variants_alike(spark):
     assert got[901].spans == got[901].matches == ""
 
 
+def test_field_judges_numbers_without_a_match_nearby():
+    rng = random.Random(5)  # invented numbers
+    texts = [f"{prose(rng, 9)} call +1 (555) {rng.randint(100, 999)}-{rng.randint(1000, 9999)} {prose(rng, 9)} order {rng.randint(10**9, 10**10)}"
+             for _ in range(300)]
+    field = pii.Field().fit([pii.Graph(t) for t in texts])
+    text = "please call (401) 555-0144 about order 5550144401"
+    known, found = pii.find_spans(text, field)
+    assert not known and [(pii.KINDS[k], text[a:b]) for k, a, b in found] == [("phone", "(401) 555-0144")]
+
+
 def test_simhash_groups(docs, texts):
     prints = [fingerprint(t) for t in texts]
     label = list(range(len(texts)))

@@ -42,23 +42,29 @@ class Words:
 
 
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """A hash of two hashes in order."""
-    x = (a * np.uint64(0x9E3779B97F4A7C15) + b) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return x ^ (x >> np.uint64(32))
+    """A hash of two words' hashes in order, as ``_hash`` makes it."""
+    return a ^ (b << np.uint64(31) | b >> np.uint64(33))
+
+
+def _hash() -> Column:
+    """The hash of a phrase of one or two words in its language."""
+    first, second = (F.xxhash64("lang", F.get(F.split("phrase", " "), i)) for i in (0, 1))
+    turned = F.shiftleft(second, 31).bitwiseOR(F.shiftrightunsigned(second, 33))
+    return F.when(F.col("size") == 1, first).otherwise(first.bitwiseXOR(turned))
 
 
 def count_phrases(words: Words, lang: str, step: int, shards: int, reached: list[np.ndarray]) -> Iterator[tuple]:
-    """Count the phrases that are active in a step, as (size, phrases, hashes, counts) for each size that has any.
+    """Count the phrases that are active in a step, as (size, phrases, counts) for each size that has any.
 
     ``reached`` holds, for phrases of one and of two words, the step in which the
     phrases of a slot reached the threshold. A longer phrase is active in the
     ``shards`` steps after both of its parts did.
     """
     ids, names, slots = np.concatenate(words.parts), np.array(list(words.number), object), np.uint64(len(reached[0]) - 1)
-    seed = xxhash.xxh64_intdigest(lang)
+    seed = xxhash.xxh64_intdigest(lang, 42)
     hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.number), np.uint64, len(names))
     if step < shards:
-        yield 1, names[1:], hashes[1:], np.bincount(ids, minlength=len(names))[1:]
+        yield 1, names[1:], np.bincount(ids, minlength=len(names))[1:]
 
     def active(since: np.ndarray) -> np.ndarray:
         return np.flatnonzero((since < step) & (step <= since.astype(int) + shards))
@@ -69,7 +75,7 @@ def count_phrases(words: Words, lang: str, step: int, shards: int, reached: list
     if len(at := active(since)):
         pairs, n = np.unique(ids[at] * len(names) + ids[at + 1], return_counts=True)
         a, b = np.divmod(pairs, len(names))
-        yield 2, names[a] + b" " + names[b], _pair(hashes[a], hashes[b]), n
+        yield 2, names[a] + b" " + names[b], n
 
     begun = np.flatnonzero(since < step)
     of_pair = np.full(len(since), _NEVER, np.uint8)
@@ -79,11 +85,11 @@ def count_phrases(words: Words, lang: str, step: int, shards: int, reached: list
         triples, n = np.unique(pair * len(names) + ids[at + 2], return_counts=True)
         pair, c = np.divmod(triples, len(names))
         a, b = np.divmod(pairs[pair], len(names))
-        yield 3, names[a] + b" " + names[b] + b" " + names[c], np.zeros(len(n), np.uint64), n
+        yield 3, names[a] + b" " + names[b] + b" " + names[c], n
 
 
 def _scan(shard: DataFrame, step: int, shards: int, reached: list[np.ndarray]) -> DataFrame:
-    """Each task's counts of the active phrases in a shard: ``lang``, ``size``, ``phrase``, ``hash`` and ``n``."""
+    """Each task's counts of the active phrases in a shard: ``lang``, ``size``, ``phrase`` and ``n``."""
     table = shard.sparkSession.sparkContext.broadcast(reached)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,10 +97,10 @@ def _scan(shard: DataFrame, step: int, shards: int, reached: list[np.ndarray]) -
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, words in by_lang.items():
-                for size, phrases, hashes, n in count_phrases(words, lang, step, shards, table.value):
+                for size, phrases, n in count_phrases(words, lang, step, shards, table.value):
                     yield pa.RecordBatch.from_arrays(
                         [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(size, pa.int32()), len(n)), pa.array(phrases, pa.binary()).cast(pa.string()),
-                         pa.array(hashes.view(np.int64)), pa.array(n)], ["lang", "size", "phrase", "hash", "n"])
+                         pa.array(n)], ["lang", "size", "phrase", "n"])
             by_lang.clear()
 
         held = 0
@@ -106,7 +112,7 @@ def _scan(shard: DataFrame, step: int, shards: int, reached: list[np.ndarray]) -
                     held = 0
         yield from counted()
 
-    counts = stored(shard.mapInArrow(scan, "lang string, size int, phrase string, hash long, n long"), "phrase-counts")
+    counts = stored(shard.mapInArrow(scan, "lang string, size int, phrase string, n long"), "phrase-counts")
     table.destroy()
     return counts
 
@@ -145,16 +151,18 @@ def phrase_counts(docs: DataFrame, least: int = 10, text_col: str = "text", lang
     for step in range(3 * shards):
         found = _scan(texts.where(F.col("shard") == step % shards).drop("shard"), step, shards, reached)
         counts.append(found)
-        # Here the hashes do, because a phrase that is taken for another is only counted needlessly.
-        _mark(reached, found.where("size < 3").groupBy("size", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least), step)
+        # Hashes do here, because a phrase that is taken for another is only counted needlessly.
+        # So does leaving out what a task saw once, most of the rows: it can only delay a phrase until the cycle's total.
+        seen = found.where("size < 3 and n > 1").select("size", _hash().alias("hash"), "n").groupBy("size", "hash")
+        _mark(reached, seen.agg(F.sum("n").alias("n")).where(F.col("n") >= least), step)
         size, rest = divmod(step + 1, shards)
         if not rest:  # all phrases of this size have seen each shard, from step size - 1 at the earliest
             seen = reduce(DataFrame.union, counts[size - 1 :]).where(F.col("size") == size)
-            total = seen.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.min("hash").alias("hash"))
+            total = seen.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
             total = stored(total.where((F.col("n") >= least) | F.lit(size == 1)).withColumn("size", F.lit(size)), "phrase-totals")
-            totals.append(total.select("lang", "size", "phrase", "n"))
+            totals.append(total)
             if size < 3:
-                _mark(reached, total.where(F.col("n") >= least), step)
+                _mark(reached, total.where(F.col("n") >= least).select("size", _hash().alias("hash")), step)
     return reduce(DataFrame.union, totals)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import measures as M
-from adlens.functions.timebuckets import bucket_start, utc_day, utc_instant
+from adlens.functions.timebuckets import bucket_start, hour_start, utc_day, utc_instant
 from adlens.operators.dedup import keep_first
 from adlens.operators.sequences import consecutive_pairs
 
@@ -95,6 +95,34 @@ def trend(rows: DataFrame, level: str = "campaign", bucket_seconds: int = 3600)
     )
 
 
+def thinned(rows: DataFrame, level: str = "campaign", single_days: int = 2, hourly_days: int = 12) -> DataFrame:
+    """The history with older rows merged, so that it stays small and keeps every total.
+
+    Counted rows of the latest ``single_days`` UTC dates stay single (``grain`` is
+    ``batch``). Those of the ``hourly_days`` dates before are merged by hour, and
+    older ones by day. Dates count back from the table's latest stamp. Rows without
+    a stamp are merged as one day without a start.
+    """
+    keys = group_keys(level)
+    latest = rows.agg(F.max(utc_day("timestamp"))).first()[0]
+    age = F.date_diff(F.lit(latest).cast("date"), utc_day("timestamp"))
+    grain = F.when(age < single_days, "batch").when(age < single_days + hourly_days, "hour").otherwise("day")
+    counted = counted_writes(rows, level).withColumn("grain", grain)
+    prefix = "campaign" if level == "campaign" else "ad"
+    single = counted.where("grain = 'batch'").select(
+        "grain", F.col("timestamp").alias("period_start"), *keys,
+        *[F.col(f"{prefix}_{m}").alias(m) for m in ("clicks", "impressions", "interactions")],
+        F.col(f"{prefix}_cost").cast(CENTS).alias("cost_exact"),
+    )
+    start = F.when(F.col("grain") == "hour", hour_start("timestamp")).otherwise(bucket_start("timestamp", 86400))
+    merged = counted.where("grain <> 'batch'").groupBy("grain", start.alias("period_start"), *keys).agg(*_sums(prefix))
+    return single.unionByName(merged).select(
+        "grain", "period_start", *keys, "clicks", "impressions", "interactions",
+        F.col("cost_exact").cast("double").alias("cost"),
+        M.ctr_percent("clicks", "interactions").alias("ctr"),
+    )
+
+
 def cumulative_spend(rows: DataFrame) -> DataFrame:
     """Daily spend and clicks per campaign with the running spend to date."""
     counted = counted_writes(rows, "campaign").where(F.col("campaign_id").isNotNull())

@@ -259,3 +259,37 @@ SELECT 'ad', pipeline_id, batch_id, count(*),
        count(DISTINCT "timestamp")
 FROM a GROUP BY 2, 3 HAVING max(copies) > 1
 """
+
+
+def downsample_metric_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The campaign history thinned out for dashboards: recent rows single, older ones by hour and then by day.
+
+    Writes the thinned campaign and ad histories below the shared work folder and
+    returns the first.
+    """
+    out = tables.new_work_dir(spark, "thinned-history")
+    for level, rows in (("campaign", _campaign_rows(spark, base_dir)), ("ad", _ad_rows(spark, base_dir))):
+        history.thinned(rows, level).write.parquet(f"{out}/{level}_metric_history")
+    return spark.read.parquet(f"{out}/campaign_metric_history")
+
+
+DOWNSAMPLE_METRIC_HISTORY_SQL = "WITH " + _counted_sql("campaign_metric_rows", "campaign_id") + f"""
+, aged AS (
+  SELECT *, epoch("timestamp") AS s,
+         (SELECT floor(epoch(max("timestamp")) / 86400) FROM campaign_metric_rows) - floor(epoch("timestamp") / 86400) AS age,
+         row_number() OVER () AS row
+  FROM counted
+), placed AS (
+  SELECT *, CASE WHEN age < 2 THEN 'batch' WHEN age < 14 THEN 'hour' ELSE 'day' END AS grain,
+         CASE WHEN age < 2 THEN "timestamp" WHEN age < 14 THEN to_timestamp(floor(s / 3600) * 3600)
+              ELSE to_timestamp(floor(s / 86400) * 86400) END AS period_start
+  FROM aged
+), sums AS (
+  SELECT grain, period_start, campaign_id, sum(campaign_clicks) AS c, sum(campaign_impressions) AS i,
+         sum(campaign_interactions) AS n, sum(CAST(campaign_cost AS DECIMAL(18,2))) AS cost
+  FROM placed GROUP BY grain, period_start, campaign_id, CASE WHEN grain = 'batch' THEN row END
+)
+SELECT grain, period_start, campaign_id, CAST(c AS BIGINT) AS clicks, CAST(i AS BIGINT) AS impressions,
+       CAST(n AS BIGINT) AS interactions, CAST(cost AS DOUBLE) AS cost, {ctr_sql('c', 'n')} AS ctr
+FROM sums
+"""

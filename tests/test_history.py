@@ -15,6 +15,7 @@ CASES = [
     (hi.history_gap_report, hi.HISTORY_GAP_REPORT_SQL),
     (hi.day_over_day_ctr_change, hi.DAY_OVER_DAY_CTR_CHANGE_SQL),
     (hi.duplicate_batch_report, hi.DUPLICATE_BATCH_REPORT_SQL),
+    (hi.downsample_metric_history, hi.DOWNSAMPLE_METRIC_HISTORY_SQL),
 ]
 
 

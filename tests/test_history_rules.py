@@ -35,3 +35,25 @@ def test_totals_and_trend_count_every_row_without_a_batch_id(rows):
     assert total == {"c": (7, 19, 26, 1.25, 26.92), None: (4, 0, 4, None, 100.0)}
     trend = {(r.bucket_start.hour, r.campaign_id): (r.clicks, r.interactions, r.cost) for r in history.trend(rows).collect()}
     assert trend == {(9, "c"): (1, 4, 0.5), (10, "c"): (6, 22, 0.75), (11, None): (4, 4, None)}
+
+
+@pytest.mark.parametrize("single,hourly,grain,periods", [(1, 1, "batch", 7), (0, 1, "hour", 3), (0, 0, "day", 2)])
+def test_thinned_history_keeps_totals(rows, single, hourly, grain, periods):
+    thin = history.thinned(rows, "campaign", single, hourly).collect()
+    assert {r.grain for r in thin} == {grain} and len(thin) == periods
+    total = {r.campaign_id: (r.total_clicks, r.total_impressions, r.total_cost or 0) for r in history.totals(rows).collect()}
+    for campaign, expected in total.items():
+        mine = [r for r in thin if r.campaign_id == campaign]
+        assert expected == (sum(r.clicks for r in mine), sum(r.impressions for r in mine), sum(r.cost or 0 for r in mine))
+
+
+def test_thinned_history_by_age(spark):
+    def row(day, hour, clicks):
+        return ("c", clicks, 1, 0.1, clicks + 1, None, datetime(2026, 3, day, hour, 30, tzinfo=timezone.utc), None, None)
+
+    rows = [row(20, 1, 1), row(19, 0, 2), row(18, 23, 3), row(18, 23, 4), row(7, 0, 5), row(6, 23, 6), row(6, 1, 7)]
+    thin = history.thinned(spark.createDataFrame(rows, schemas.CAMPAIGN_METRIC_ROW))
+    got = {(r.grain, r.period_start.day, r.period_start.hour, r.period_start.minute, r.clicks, r.cost, r.ctr) for r in thin.collect()}
+    assert got == {("batch", 20, 1, 30, 1, 0.1, 50.0), ("batch", 19, 0, 30, 2, 0.1, 66.67), ("hour", 18, 23, 0, 7, 0.2, 77.78),
+                   ("hour", 7, 0, 0, 5, 0.1, 83.33), ("day", 6, 0, 0, 13, 0.2, 86.67)}
+    assert history.thinned(spark.createDataFrame([], schemas.CAMPAIGN_METRIC_ROW)).count() == 0

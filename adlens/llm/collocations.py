@@ -79,7 +79,8 @@ def count_phrases(words: Words, lang: str, step: int, shards: int, reached: list
 
     begun = np.flatnonzero(since < step)
     of_pair = np.full(len(since), _NEVER, np.uint8)
-    of_pair[begun] = reached[1][_pair(hashes[ids[begun]], hashes[ids[begun + 1]]) & slots]
+    # Another pair can have marked the slot before these words got there, so the later step counts.
+    of_pair[begun] = np.maximum(since[begun], reached[1][_pair(hashes[ids[begun]], hashes[ids[begun + 1]]) & slots])
     if len(at := active(np.maximum(of_pair[:-1], of_pair[1:]))):
         pairs, pair = np.unique(ids[at] * len(names) + ids[at + 1], return_inverse=True)
         triples, n = np.unique(pair * len(names) + ids[at + 2], return_counts=True)

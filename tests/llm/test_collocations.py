@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from adlens.llm import collocations as co
@@ -51,5 +52,13 @@ def test_matches_brute_force(spark, monkeypatch, shards, slots, chunk):
     assert got == brute_force(rows, 6, 40) and len({r[0] for r in got}) == 3
 
 
+def test_a_phrase_sees_each_shard_once_when_its_slot_was_marked_early():
+    words = co.Words()
+    words.add(b"a b c")
+    reached = [np.full(8, 1, np.uint8), np.zeros(8, np.uint8)]  # the words got there in step 1, other pairs in step 0
+    found = [n.tolist() for step in range(9) for size, _, n in co.count_phrases(words, "en", step, 3, reached) if size == 3]
+    assert found == [[1]] * 3
+
+
 def test_empty_table(spark):
     assert co.collocations(spark.createDataFrame([], SCHEMA)).count() == 0

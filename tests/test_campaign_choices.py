@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adlens.operators import overlap, rotation
@@ -36,6 +37,15 @@ def test_overlap_with_users_of_many_campaigns(spark, monkeypatch):
     assert all((r.users_a, r.users_b) == (users[r.campaign_a], users[r.campaign_b]) for r in got)
 
 
+def test_a_task_merges_pairs_of_all_its_batches(monkeypatch):
+    numbers = pa.array([[1, 2, 3], [2, 3]], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([numbers, numbers], ["a", "b"])
+    assert [b.to_pydict() for b in overlap._multiply(iter([batch] * 5))] == [{"a": [1, 1, 2], "b": [2, 3, 3], "n": [5, 5, 10]}]
+    monkeypatch.setattr(overlap, "PAIRS_AT_ONCE", 8)  # a task never holds more than it may
+    found = [b.to_pydict() for b in overlap._multiply(iter([batch] * 5))]
+    assert len(found) > 2 and sum(n for b in found for n in b["n"]) == 20
+
+
 def _events(counts):
     rows = []
     for (campaign, ad), (clicks, impressions) in counts.items():

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,7 @@ class Words:
     """Words of one language as numbers, in order, with 0 for a break."""
 
     def __init__(self):
-        self.number: dict[bytes, int] = defaultdict()
-        self.number.default_factory = self.number.__len__  # the next free number
+        self.number: dict[bytes, int] = defaultdict(count().__next__)  # refers to nothing that refers back, so it is freed at once
         self.parts = [np.array([self.number[_BREAK]])]
 
     def add(self, text: bytes) -> int:

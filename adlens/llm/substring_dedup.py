@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import compress
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,7 @@ class Chunk:
     """
 
     def __init__(self, texts: list[list[bytes]]):
-        number: dict[bytes, int] = defaultdict()
-        number.default_factory = number.__len__  # the next free number
+        number: dict[bytes, int] = defaultdict(count().__next__)  # refers to nothing that refers back, so it is freed at once
         wall = [_WALL]
         ids = [np.fromiter(map(number.__getitem__, part), np.int32, len(part)) for words in texts for part in (wall, words)]
         ids = np.concatenate([*ids, np.zeros(1, np.int32)])
@@ -230,22 +229,22 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc
     suspects = stored(suspects.join(parsed.select("row", "packed"), "row"), "suspect-texts")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
+        types = (pa.int64(), pa.int64(), pa.binary(), pa.string())
         for batch in batches:
-            out = []
-            for row, open_, lone, packed in zip(*map(pa.Array.to_pylist, batch.columns)):
-                words = unpack(packed).split()
-                repeated = np.zeros(len(words) + window, np.int64)
-                repeated[_within(np.array(open_)) + window] = 1
-                repeated[np.array(lone or [], np.int64) + window] = 0
-                seen = np.cumsum(repeated)
-                keep = seen[window:] == seen[:-window]
-                if not keep.all():
-                    left = b" ".join(compress(words, keep))
-                    out.append((row, len(words) - int(keep.sum()), left, sha256(left).hexdigest()))
-            columns = zip(*out) if out else ((),) * 4
-            types = (pa.int64(), pa.int64(), pa.binary(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["row", "n_removed", "kept", "changed"])
+            for start, texts in chunks(batch):
+                out = []
+                for i, words in enumerate(texts, start):
+                    row, open_, lone = (batch.column(c)[i].as_py() for c in range(3))
+                    repeated = np.zeros(len(words) + window, np.int64)
+                    repeated[_within(np.array(open_)) + window] = 1
+                    repeated[np.array(lone or [], np.int64) + window] = 0
+                    seen = np.cumsum(repeated)
+                    keep = seen[window:] == seen[:-window]
+                    if not keep.all():
+                        left = b" ".join(compress(words, keep))
+                        out.append((row, len(words) - int(keep.sum()), left, sha256(left).hexdigest()))
+                columns = zip(*out) if out else ((),) * 4
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["row", "n_removed", "kept", "changed"])
 
     removed = suspects.where("copies = 1").join(_lone_windows(suspects, window), "row", "left").select("row", "open", "lone", "packed").mapInArrow(
         remove, "row long, n_removed long, kept binary, changed string")

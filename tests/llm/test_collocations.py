@@ -1,5 +1,6 @@
 """Collocations against plain counting on made-up texts."""
 
+import gc
 import random
 import re
 from collections import Counter, defaultdict
@@ -60,5 +61,11 @@ def test_a_phrase_sees_each_shard_once_when_its_slot_was_marked_early():
     assert found == [[1]] * 3
 
 
+def test_words_leave_nothing_to_the_garbage_collector():
+    gc.collect()
+    co.Words().add(b"a b a")
+    assert gc.collect() == 0
+
+
 def test_empty_table(spark):
     assert co.collocations(spark.createDataFrame([], SCHEMA)).count() == 0

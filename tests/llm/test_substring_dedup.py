@@ -1,5 +1,6 @@
 """Repeated passages against brute force on made-up texts."""
 
+import gc
 import hashlib
 import random
 import re
@@ -63,6 +64,13 @@ def test_symbols_follow_from_their_ranges():
                 assert name[i] in again[(low2 >= 40) & (high2 <= 40 + high[i] - low[i])]
 
 
+def test_a_chunk_leaves_nothing_to_the_garbage_collector():
+    """Its words would pile up, because bytes and arrays hardly ever start a collection."""
+    gc.collect()
+    sub.Chunk([[b"a", b"b"], [b"a"]])
+    assert gc.collect() == 0
+
+
 def test_odd_tables(spark):
     passage = " ".join(f"p{i}" for i in range(40))
     rows = [(None, passage, 1, None, None, 1, 1)] * 2 + [(None, None, None, None, None, None, None), (4, "q " + passage, 1, "", "", 1, 1)]

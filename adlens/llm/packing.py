@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.common import rank_within, stored
-from adlens.llm.tokens import encoder
+from adlens.llm.tokens import encoder, forget_when_idle
 
 PIECES = "doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -26,7 +26,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        for batch in batches:
+        for batch in forget_when_idle(batches):
             source, start, length, crc, total = [], [], [], [], []
             for row in range(batch.num_rows):
                 ids = encode(batch.column(1)[row].as_py()) + end

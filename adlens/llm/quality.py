@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from adlens.llm.common import stored
-from adlens.llm.tokens import MEMORY, kept_between_tasks
+from adlens.llm.tokens import MEMORY, forget_when_idle, kept_between_tasks
 
 PIECES_FILE = "piece_bpe_32k.model"
 MULTI_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -23,6 +23,8 @@ MULTI_FILE = "byte_bpe_multi_50k.tiktoken"
 MULTI_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+#: Rows that go back to Spark together with their texts.
+ROWS_AT_ONCE = 1000
 
 
 class Band(NamedTuple):
@@ -199,7 +201,7 @@ def quality_rules(docs: DataFrame, vocabularies: str | None = None, id_col: str
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pieces(folder)
-        for batch in batches:
+        for batch in forget_when_idle(batches):
             rows = [measure(t.as_py(), lang.as_py(), vocabulary) for t, lang in zip(batch.column(1), batch.column(2))]
             values = zip(*rows) if rows else ((),) * len(columns)
             yield pa.RecordBatch.from_arrays(
@@ -230,7 +232,7 @@ def good_documents(docs: DataFrame, vocabularies: str | None = None, text_col: s
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, kept, chars = pieces(folder), *map(list(COLUMNS).index, ("kept", "multi_chars_per_token"))
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in forget_when_idle(batches) for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             langs = batch.column(lang_at).to_pylist() if lang_at is not None else [None] * batch.num_rows
             rows = [measure(t.as_py(), lang, vocabulary) for t, lang in zip(batch.column(text_at), langs)]
             more = [pa.array([r[-1] for r in rows], pa.string()), pa.array([r[chars] for r in rows], pa.float64())]

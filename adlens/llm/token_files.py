@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.common import stored
 from adlens.llm.files import open_existing, open_new, task_per_file
-from adlens.llm.tokens import encoder
+from adlens.llm.tokens import encoder, forget_when_idle
 from adlens.sources.tables import new_work_dir
 
 BLOCK = 1024
@@ -156,7 +156,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 2, folder:
         n_docs = n_ids = held = 0
         doc_ids, coded = [], []
         encode = encoder(tokenizer).encode
-        for batch in batches:
+        for batch in forget_when_idle(batches):
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 if out is None:
                     path, out = open_new(folder, ".ids")

@@ -1,13 +1,17 @@
 """Token ids of whole texts, with a tokenizer file of the ``tokenizers`` library."""
 
+import gc
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from string import punctuation
 from sys import getsizeof
+from threading import Timer
 from typing import Any
 
+import pyarrow as pa
+
 #: Unicode's white space. A token of the supported vocabularies never spans a step from a word to white space.
 _SPACE = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
@@ -17,7 +21,19 @@ MEMORY = 160 << 20
 #: What an entry takes beside its key and value.
 _ENTRY = 100
 
+#: A process without a task keeps its vocabulary for so long.
+IDLE_SECONDS = 2.0
+
 _in_use: dict[tuple, Any] = {}
+_timers: list[Timer] = []
+
+
+def _forget() -> None:
+    """Drop the kept vocabulary and give its memory back to the system."""
+    _in_use.clear()
+    gc.collect()  # an encoder and its remembered words refer to each other
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def kept_between_tasks(make: Callable[[str], Any], path: str) -> Any:
@@ -26,10 +42,25 @@ def kept_between_tasks(make: Callable[[str], Any], path: str) -> Any:
     Spark reuses Python processes. Only what the last task used stays, so that the
     vocabularies of successive jobs don't add up.
     """
-    if (make, path) not in _in_use:
-        _in_use.clear()
-        _in_use[make, path] = make(path)
-    return _in_use[make, path]
+    while _timers:
+        _timers.pop().cancel()
+    kept = _in_use.get((make, path))
+    if kept is None:
+        _forget()
+        kept = _in_use[make, path] = make(path)
+    return kept
+
+
+def forget_when_idle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of a task. After the last one, what the process keeps goes if no task asks for it soon.
+
+    Idle Python processes live on while later jobs need the executor's memory.
+    """
+    yield from batches
+    timer = Timer(IDLE_SECONDS, _forget)
+    timer.daemon = True
+    _timers.append(timer)
+    timer.start()
 
 
 class _Memo(dict):
